@@ -129,6 +129,39 @@ def reset_print_flags(catalog: DataFrame, output_path: str | None = None) -> Dat
     return catalog.where(F.col("to_print")).select("id", "name")
 
 
+def revert_fiscal_class(catalog: DataFrame, audit: DataFrame, author_id: int, start, end, fiscal_class: int,
+                        output_path: str | None = None) -> DataFrame:
+    """Set the fiscal class of products one author changed in the half-open window [start, end).
+
+    ``audit`` rows are ``(author_id, res_id, date)`` messages about products.
+    The touched product ids are made distinct before the join, so a product
+    changed many times is still one row. Returns the changed products with
+    their old and new class; writes the corrected catalogue when asked.
+    """
+    import datetime as _dt
+
+    def _ts(v):
+        if isinstance(v, _dt.datetime):
+            return v if v.tzinfo else v.replace(tzinfo=_dt.timezone.utc)
+        d = _dt.date.fromisoformat(str(v)[:10])
+        return _dt.datetime(d.year, d.month, d.day, tzinfo=_dt.timezone.utc)
+
+    touched = (audit.where((F.col("author_id") == F.lit(int(author_id))) & (F.col("date") >= F.lit(_ts(start)))
+                           & (F.col("date") < F.lit(_ts(end))))
+               .select(F.col("res_id").alias("_t")).distinct())
+    flagged = catalog.join(touched, F.col("id") == F.col("_t"), "left").withColumn("_in", F.col("_t").isNotNull())
+    target = F.lit(int(fiscal_class)).cast("long")
+    differs = ~F.col("fiscal_classification_id.id").eqNullSafe(target)
+    if output_path:
+        new_ref = F.struct(target.alias("id"), F.when(~differs, F.col("fiscal_classification_id.name")).alias("name"))
+        (flagged.withColumn("fiscal_classification_id",
+                            F.when(F.col("_in") & differs, new_ref).otherwise(F.col("fiscal_classification_id")))
+         .drop("_t", "_in").write.mode("overwrite").parquet(output_path))
+    return flagged.where(F.col("_in") & differs).select(
+        "id", F.col("fiscal_classification_id.id").alias("old_fiscal_classification_id"),
+        target.alias("new_fiscal_classification_id"))
+
+
 # --- registered runs -----------------------------------------------------------------------------
 
 def run_category_paths(spark: SparkSession, root: str) -> DataFrame:

@@ -179,3 +179,62 @@ SELECT id, create_date, move_id.name AS reference, product_id.id AS product_id,
   product_uom_qty, reserved_availability, state
 FROM stock_move_lines WHERE create_date >= TIMESTAMPTZ '2025-01-01 00:00:00+00' AND reserved_availability > 0
 """
+
+
+# --- dimensions recovered from references -----------------------------------------------------------
+
+def run_stock_locations(spark: SparkSession, root: str) -> DataFrame:
+    t = RawTables(spark, root)
+    return ex.stock_locations(t.raw("stock_move_lines"), t.raw("stock_quants"))
+
+
+def run_picking_types(spark: SparkSession, root: str) -> DataFrame:
+    return ex.reference_table([(RawTables(spark, root).raw("stock_move_lines"), "picking_type_id")])
+
+
+def run_units(spark: SparkSession, root: str) -> DataFrame:
+    return ex.reference_table([(RawTables(spark, root).raw("product_catalog"), "uom_id")])
+
+
+def run_fiscal_classes(spark: SparkSession, root: str) -> DataFrame:
+    return ex.reference_table([(RawTables(spark, root).raw("product_catalog"), "fiscal_classification_id")])
+
+
+def run_journals(spark: SparkSession, root: str) -> DataFrame:
+    return ex.reference_table([(RawTables(spark, root).raw("ledger_lines"), "journal_id")])
+
+
+def run_accounts(spark: SparkSession, root: str) -> DataFrame:
+    t = RawTables(spark, root)
+    return ex.accounts(t.raw("ledger_lines"), t.raw("product_categories"))
+
+
+STOCK_LOCATIONS_SQL = """
+WITH r AS (SELECT location_id.id AS id, location_id.name AS name FROM stock_move_lines
+           UNION ALL SELECT location_dest_id.id, location_dest_id.name FROM stock_move_lines
+           UNION ALL SELECT location_id.id, location_id.name FROM stock_quants)
+SELECT id, min(name) AS complete_name, regexp_extract(min(name), '([^/]*)$', 1) AS name FROM r
+WHERE id IS NOT NULL GROUP BY id
+"""
+
+PICKING_TYPES_SQL = """
+SELECT picking_type_id.id AS id, min(picking_type_id.name) AS name FROM stock_move_lines
+WHERE picking_type_id.id IS NOT NULL GROUP BY 1
+"""
+
+UNITS_SQL = "SELECT uom_id.id AS id, min(uom_id.name) AS name FROM product_catalog WHERE uom_id.id IS NOT NULL GROUP BY 1"
+
+FISCAL_CLASSES_SQL = """
+SELECT fiscal_classification_id.id AS id, min(fiscal_classification_id.name) AS name FROM product_catalog
+WHERE fiscal_classification_id.id IS NOT NULL GROUP BY 1
+"""
+
+JOURNALS_SQL = "SELECT journal_id.id AS id, min(journal_id.name) AS name FROM ledger_lines WHERE journal_id.id IS NOT NULL GROUP BY 1"
+
+ACCOUNTS_SQL = r"""
+WITH r AS (SELECT account_id.id AS id, account_id.name AS name FROM ledger_lines
+           UNION ALL SELECT property_stock_valuation_account_id.id, property_stock_valuation_account_id.name
+           FROM product_categories),
+m AS (SELECT id, min(name) AS name FROM r WHERE id IS NOT NULL GROUP BY 1)
+SELECT id, regexp_extract(name, '^(\S+)', 1) AS code, regexp_replace(name, '^\S+\s*', '') AS name FROM m
+"""

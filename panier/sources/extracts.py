@@ -185,3 +185,33 @@ def reserved_moves(moves: DataFrame, since) -> DataFrame:
     return moves.where((F.col("create_date") >= F.lit(t)) & (F.col("reserved_availability") > 0)).select(
         "id", "create_date", ref_label("move_id").alias("reference"), ref_id("product_id").alias("product_id"),
         ref_label("product_id").alias("product_name"), "product_uom_qty", "reserved_availability", "state")
+
+
+# --- small dimensions recovered from the references of the extracts ----------------------------
+
+def reference_table(sources: list[tuple[DataFrame, str]]) -> DataFrame:
+    """Distinct ``(id, name)`` of a referenced model, gathered from the reference columns naming it.
+
+    When the same id carries several labels (a renamed record seen at
+    different times) the smallest label is kept, so the result has one row per
+    id. Reduced with partial aggregation: each task sends one row per id.
+    """
+    parts = [df.select(F.col(f"{col}.id").alias("id"), F.col(f"{col}.name").alias("name")) for df, col in sources]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    return union.where(F.col("id").isNotNull()).groupBy("id").agg(F.min("name").alias("name"))
+
+
+def stock_locations(moves: DataFrame, quants: DataFrame) -> DataFrame:
+    """Stock locations with their full name and the last segment as short name."""
+    refs = reference_table([(moves, "location_id"), (moves, "location_dest_id"), (quants, "location_id")])
+    return refs.select("id", F.col("name").alias("complete_name"),
+                       F.substring_index(F.col("name"), "/", -1).alias("name"))
+
+
+def accounts(ledger: DataFrame, categories: DataFrame) -> DataFrame:
+    """Chart of accounts: the ``code label`` text split into code and name."""
+    refs = reference_table([(ledger, "account_id"), (categories, "property_stock_valuation_account_id")])
+    return refs.select("id", F.regexp_extract("name", r"^(\S+)", 1).alias("code"),
+                       F.regexp_replace("name", r"^\S+\s*", "").alias("name"))

@@ -72,6 +72,26 @@ def _table_counts(spark: SparkSession, folder: str, names: Sequence[str], partit
     return out
 
 
+def run_writes(writes, parallel: int = 4) -> None:
+    """Overwrite several independent tables, submitting their jobs from a few threads.
+
+    Each write is its own Spark job; submitting them together lets the
+    scheduler fill the cluster with the tasks of several small tables at once.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    def write(item):
+        df, path, partition = item
+        writer = df.write.mode("overwrite")
+        if partition:
+            writer = writer.partitionBy(partition)
+        writer.parquet(path)
+
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        for _ in pool.map(write, writes):
+            pass
+
+
 def warehouse_load(spark: SparkSession, t: RawTables, folder: str, start_day, end_day,
                    tz: str = SHOP_TZ) -> DataFrame:
     """Rebuild the warehouse under ``folder`` and return rows written per table (and month for facts).
@@ -79,13 +99,12 @@ def warehouse_load(spark: SparkSession, t: RawTables, folder: str, start_day, en
     The range widens to the whole local months it touches. Afterwards the key
     audits run over the raw extracts and are written beside the tables.
     """
-    for name, df in dimension_tables(t).items():
-        df.write.mode("overwrite").parquet(os.path.join(folder, name))
     first, last = as_month(as_date(start_day)), as_month(as_date(end_day))
-    for name, df in fact_tables(t, first, last, tz).items():
-        df.write.mode("overwrite").partitionBy("month").parquet(os.path.join(folder, name))
-    primary_key_audit(t).write.mode("overwrite").parquet(os.path.join(folder, "_audit_primary_keys"))
-    foreign_key_audit(t).write.mode("overwrite").parquet(os.path.join(folder, "_audit_foreign_keys"))
+    writes = [(df, os.path.join(folder, name), None) for name, df in dimension_tables(t).items()]
+    writes += [(df, os.path.join(folder, name), "month") for name, df in fact_tables(t, first, last, tz).items()]
+    run_writes(writes)
+    run_writes([(primary_key_audit(t), os.path.join(folder, "_audit_primary_keys"), None),
+                (foreign_key_audit(t), os.path.join(folder, "_audit_foreign_keys"), None)])
     return (_table_counts(spark, folder, DIMENSIONS, False)
             .unionByName(_table_counts(spark, folder, FACTS, True).where(F.col("row_count") > 0)))
 

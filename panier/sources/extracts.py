@@ -49,7 +49,7 @@ def listed_lines(orders: DataFrame, lines: DataFrame, order_cols=("date_order",)
     pairs = orders.select(
         F.col("id").alias("pos_order_id"), *order_cols,
         F.explode(F.array_distinct("lines")).alias("line_id"))
-    return pairs.join(distinct_copies(lines), pairs.line_id == F.col("id"), "inner").drop("line_id")
+    return pairs.join(distinct_copies(lines, keyed=True), pairs.line_id == F.col("id"), "inner").drop("line_id")
 
 
 def till_order_extract(orders: DataFrame, first_day, last_day=None, tz: str = SHOP_TZ) -> DataFrame:

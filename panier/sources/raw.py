@@ -92,14 +92,23 @@ def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(schema_of(name)).parquet(table_path(root, name))
 
 
-def distinct_copies(df: DataFrame, key: str = "id") -> DataFrame:
+_FIXED_WIDTH = ("boolean", "tinyint", "smallint", "int", "bigint", "float", "double", "date", "timestamp",
+                "timestamp_ntz")
+
+
+def distinct_copies(df: DataFrame, key: str = "id", keyed: bool = False) -> DataFrame:
     """Keep one row per key of an extract whose equal keys are verbatim copies.
 
-    Deduplicating on the key alone hashes one column instead of the whole row
-    and leaves the result hash-partitioned by the key, which a following join
-    or aggregation on the same key reuses without another shuffle.
+    When every column is fixed-width (or ``keyed`` is set) the rows are
+    deduplicated on the key: a hash aggregate on one column whose output is
+    partitioned by the key, which a following join on that key reuses. Rows
+    with text, lists or references are deduplicated as whole rows instead: as
+    copies are identical this keeps the same rows, and it stays a hash
+    aggregate where a key-only deduplication would have to sort.
     """
-    return df.dropDuplicates([key])
+    if keyed or all(f.dataType.simpleString() in _FIXED_WIDTH for f in df.schema.fields):
+        return df.dropDuplicates([key])
+    return df.distinct()
 
 
 class RawTables:

@@ -238,3 +238,18 @@ WITH r AS (SELECT account_id.id AS id, account_id.name AS name FROM ledger_lines
 m AS (SELECT id, min(name) AS name FROM r WHERE id IS NOT NULL GROUP BY 1)
 SELECT id, regexp_extract(name, '^(\S+)', 1) AS code, regexp_replace(name, '^\S+\s*', '') AS name FROM m
 """
+
+
+def run_stock_move_extract(spark: SparkSession, root: str) -> DataFrame:
+    return ex.stock_move_extract(RawTables(spark, root).raw("stock_move_lines"), HISTORY_FIRST_DAY, HISTORY_LAST_DAY)
+
+
+STOCK_MOVE_EXTRACT_SQL = """
+SELECT move_id.id AS id, min(date_expected) AS date_expected, min(location_id.id) AS stock_location_id,
+  min(location_dest_id.id) AS dest_stock_location_id, min(product_id.id) AS product_id,
+  min(picking_type_id.id) AS stock_picking_type_id, sum(product_uom_qty) AS product_qty,
+  max(price_unit) AS price_unit, min(state) AS state
+FROM stock_move_lines
+WHERE date_expected >= TIMESTAMPTZ '2022-12-31 23:00:00+00' AND date_expected < TIMESTAMPTZ '2025-12-31 23:00:00+00'
+GROUP BY 1
+"""

@@ -77,15 +77,23 @@ def _holiday_table(spark: SparkSession, holidays: Iterable | None) -> DataFrame:
     return spark.createDataFrame([(d,) for d in days], "holiday date")
 
 
+def trading_calendar(spark: SparkSession, first_day, last_day, holidays: Sequence | None = None) -> DataFrame:
+    """One row per day: ``status`` is 'holiday', 'sunday' or 'open' (a holiday wins over Sunday)."""
+    hol = _holiday_table(spark, holidays).withColumn("is_holiday", F.lit(True))
+    days = day_spine(spark, first_day, last_day).join(
+        F.broadcast(hol), F.col("day") == F.col("holiday"), "left")
+    status = (F.when(F.col("is_holiday"), F.lit("holiday")).when(F.dayofweek("day") == 1, F.lit("sunday"))
+              .otherwise(F.lit("open")))
+    return days.select("day", status.alias("status"))
+
+
 def daily_sales_yoy(spark: SparkSession, orders: DataFrame, first_day, last_day,
                     holidays: Sequence | None = None, tz: str = SHOP_TZ) -> DataFrame:
     """KPIs of each open report day beside the same weekday 364 days earlier."""
     first, last = as_date(first_day), as_date(last_day)
     kpis = daily_kpis(orders, first - dt.timedelta(days=YEAR_BACK_DAYS), last, tz)
     hol = _holiday_table(spark, holidays)
-    days = (day_spine(spark, first, last)
-            .join(F.broadcast(hol), F.col("day") == F.col("holiday"), "left_anti")
-            .where(F.dayofweek("day") != 1))
+    days = trading_calendar(spark, first, last, holidays).where(F.col("status") == "open").select("day")
     cur = days.join(kpis, "day", "left").select(
         "day", F.coalesce("revenue", F.lit(0.0)).alias("revenue"), F.coalesce("orders", F.lit(0)).alias("orders"),
         F.coalesce("buyers", F.lit(0)).alias("buyers"), "basket",

@@ -215,3 +215,21 @@ def accounts(ledger: DataFrame, categories: DataFrame) -> DataFrame:
     refs = reference_table([(ledger, "account_id"), (categories, "property_stock_valuation_account_id")])
     return refs.select("id", F.regexp_extract("name", r"^(\S+)", 1).alias("code"),
                        F.regexp_replace("name", r"^\S+\s*", "").alias("name"))
+
+
+def stock_move_extract(moves: DataFrame, first_day, last_day=None, tz: str = SHOP_TZ) -> DataFrame:
+    """Stock moves (move lines rolled up per move) expected within a range of local days, any state.
+
+    A move's expected date, locations, product, operation type and state are
+    those of its lines; its quantity is the sum of their quantities and its
+    unit price the largest of theirs.
+    """
+    sel = moves.where(in_range(F.col("date_expected"), local_day_bounds(first_day, last_day, tz)))
+    return (sel.groupBy(ref_id("move_id").alias("id"))
+            .agg(F.min("date_expected").alias("date_expected"),
+                 F.min(ref_id("location_id")).alias("stock_location_id"),
+                 F.min(ref_id("location_dest_id")).alias("dest_stock_location_id"),
+                 F.min(ref_id("product_id")).alias("product_id"),
+                 F.min(ref_id("picking_type_id")).alias("stock_picking_type_id"),
+                 F.sum("product_uom_qty").alias("product_qty"), F.max("price_unit").alias("price_unit"),
+                 F.min("state").alias("state")))

@@ -94,24 +94,22 @@ def stock_balance_stream(spark: SparkSession, source_dir: str, state_dir: str,
     """Maintain balances per (product, location, lot) from arriving move-line files.
 
     The running sums live in the streaming state store (checkpointed), so a
-    restart resumes them; each batch writes the complete balance table under
-    its batch id and a replayed batch rewrites the same snapshot.
+    restart resumes them; each batch replaces the balance table with the
+    complete current balances, which a replayed batch rewrites identically.
     """
     legs = done_legs(read_stream(spark, source_dir, "stock_move_lines", max_files))
     balances = legs.groupBy(*KEY).agg(F.sum("signed_qty").alias("quantity"), F.count(F.lit(1)).alias("moves"))
-    snapshots = os.path.join(state_dir, "balances")
+    table = os.path.join(state_dir, "balances")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(snapshots, f"batch_id={batch_id}"))
+        batch.write.mode("overwrite").parquet(table)
 
     return _run(balances.writeStream.outputMode("complete").foreachBatch(handle).trigger(availableNow=True)
                 .option("checkpointLocation", os.path.join(state_dir, "checkpoint")).start())
 
 
 def read_latest_balances(spark: SparkSession, state_dir: str) -> DataFrame:
-    snaps = spark.read.parquet(os.path.join(state_dir, "balances"))
-    latest = snaps.agg(F.max("batch_id").alias("batch_id"))
-    return snaps.join(latest, "batch_id", "left_semi").select(*KEY, "quantity", "moves")
+    return spark.read.parquet(os.path.join(state_dir, "balances")).select(*KEY, "quantity", "moves")
 
 
 # --- scale feed ----------------------------------------------------------------------------------

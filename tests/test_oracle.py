@@ -9,7 +9,8 @@ import pytest
 
 from oracle import assert_matches
 
-MODULES = ("pareto", "sales", "extracts", "stock", "catalog", "pricing", "members", "feed", "products", "warehouse")
+MODULES = ("pareto", "sales", "extracts", "stock", "catalog", "pricing", "members", "feed", "products", "warehouse",
+           "baskets")
 
 
 def _cases():

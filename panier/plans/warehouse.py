@@ -77,14 +77,19 @@ def run_writes(writes, parallel: int = 4) -> None:
 
     Each write is its own Spark job; submitting them together lets the
     scheduler fill the cluster with the tasks of several small tables at once.
+    A partitioned table is rebalanced on its partition column first, so each
+    partition folder gets files of about the advisory partition size (a large
+    month is split over several tasks) instead of one small file per task and
+    month.
     """
     from concurrent.futures import ThreadPoolExecutor
 
     def write(item):
         df, path, partition = item
-        writer = df.write.mode("overwrite")
         if partition:
-            writer = writer.partitionBy(partition)
+            writer = df.hint("rebalance", partition).write.mode("overwrite").partitionBy(partition)
+        else:
+            writer = df.write.mode("overwrite")
         writer.parquet(path)
 
     with ThreadPoolExecutor(max_workers=parallel) as pool:
@@ -119,7 +124,8 @@ def month_refresh(spark: SparkSession, t: RawTables, folder: str, month, tz: str
     m = as_month(month)
     for name, df in fact_tables(t, m, m, tz).items():
         target = os.path.join(folder, name, f"month={m.isoformat()}")
-        df.where(F.col("month") == F.lit(m)).drop("month").write.mode("overwrite").parquet(target)
+        (df.where(F.col("month") == F.lit(m)).drop("month").hint("rebalance")
+         .write.mode("overwrite").parquet(target))
     return _table_counts(spark, folder, FACTS, True).where(F.col("row_count") > 0)
 
 
@@ -131,14 +137,17 @@ PK_TABLES = ("till_orders", "till_lines", "product_catalog", "product_categories
 
 
 def primary_key_audit(t: RawTables, tables: Sequence[str] = PK_TABLES) -> DataFrame:
-    """Key values that are NULL or held by several rows, per raw table (copies counted separately)."""
-    out = None
+    """Key values that are NULL or held by several rows, per raw table (copies counted separately).
+
+    The keys of all tables are stacked and counted in one partially
+    aggregated group-by, so a key held by many rows costs one row per task.
+    """
+    keys = None
     for name in tables:
-        bad = (t.raw(name).groupBy(F.col("id").alias("key_value")).agg(F.count(F.lit(1)).alias("occurrences"))
-               .where(F.col("key_value").isNull() | (F.col("occurrences") > 1))
-               .select(F.lit(name).alias("table_name"), "key_value", "occurrences"))
-        out = bad if out is None else out.unionByName(bad)
-    return out
+        k = t.raw(name).select(F.lit(name).alias("table_name"), F.col("id").cast("long").alias("key_value"))
+        keys = k if keys is None else keys.unionByName(k)
+    return (keys.groupBy("table_name", "key_value").agg(F.count(F.lit(1)).alias("occurrences"))
+            .where(F.col("key_value").isNull() | (F.col("occurrences") > 1)))
 
 
 # (child table, child column, parent table, whether the column is a list of ids)
@@ -159,20 +168,32 @@ RELATIONS = (
 
 
 def foreign_key_audit(t: RawTables, relations=RELATIONS) -> DataFrame:
-    """Child reference ids without a parent row: relation, missing id and rows holding it."""
-    out = None
+    """Child reference ids without a parent row: relation, missing id and rows holding it.
+
+    References of every relation are stacked and first reduced to one row per
+    (relation, referenced id) with the number of child rows, which partial
+    aggregation does before the shuffle (a product referenced by a third of
+    all lines adds one row per task). Only these distinct ids meet the stacked
+    parent keys, in one anti-join.
+    """
+    refs = None
     for child, column, parent, is_list in relations:
         rows = t.clean(child) if child in REPEATED_EXTRACTS else t.raw(child)
         if is_list:
-            refs = rows.select("id", F.explode(F.array_distinct(column)).alias("ref"))
+            ref = F.explode(F.array_distinct(F.col(column).cast("array<long>")))
         else:
-            refs = rows.select("id", F.col(f"{column}.id").alias("ref"))
-        parents = t.raw(parent).select(F.col("id").alias("ref")).where(F.col("ref").isNotNull())
-        orphans = (refs.where(F.col("ref").isNotNull()).join(parents, "ref", "left_anti")
-                   .groupBy(F.col("ref").alias("missing_id")).agg(F.count_distinct("id").alias("child_rows"))
-                   .select(F.lit(f"{child}.{column}").alias("relation"), "missing_id", "child_rows"))
-        out = orphans if out is None else out.unionByName(orphans)
-    return out
+            ref = F.col(f"{column}.id").cast("long")
+        r = rows.select(F.lit(f"{child}.{column}").alias("relation"), F.lit(parent).alias("parent"),
+                        ref.alias("ref"), F.col("id").alias("child_id"))
+        refs = r if refs is None else refs.unionByName(r)
+    per_ref = (refs.where(F.col("ref").isNotNull()).groupBy("relation", "parent", "ref")
+               .agg(F.count_distinct("child_id").alias("child_rows")))
+    parents = None
+    for parent in sorted({r[2] for r in relations}):
+        p = t.raw(parent).select(F.lit(parent).alias("parent"), F.col("id").cast("long").alias("ref"))
+        parents = p if parents is None else parents.unionByName(p)
+    return (per_ref.join(parents.where(F.col("ref").isNotNull()), ["parent", "ref"], "left_anti")
+            .select("relation", F.col("ref").alias("missing_id"), "child_rows"))
 
 
 # --- order consistency ---------------------------------------------------------------------------

@@ -74,7 +74,8 @@ def daily_sales_stream(spark: SparkSession, source_dir: str, state_dir: str, tz:
                                          "amount_total"))
         days = orders.withColumn("day", local_date(F.col("date_order"), tz)).join(touched, "day", "left_semi")
         kpis = with_basket(days.groupBy("day").agg(*kpi_aggs()))
-        (kpis.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day")
+        (kpis.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("day")
          .parquet(output))
 
     stream = read_stream(spark, source_dir, "till_orders", max_files)
@@ -196,7 +197,8 @@ def warehouse_ingest_streams(spark: SparkSession, orders_dir: str, lines_dir: st
             F.col("product_id.name").alias("product_name"), "qty", "price_unit",
             F.coalesce("discount", F.lit(0.0)).alias("discount"), "price_subtotal", "price_subtotal_incl", "month")
         for name, df in (("pos_order", pos_order), ("pos_order_detail", pos_order_detail)):
-            (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month")
+            (df.hint("rebalance", "month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("month")
              .parquet(os.path.join(wh, name)))
 
     def handle_orders(batch: DataFrame, batch_id: int) -> None:

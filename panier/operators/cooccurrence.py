@@ -6,10 +6,10 @@ group into all its pairs. Either way a group of s items emits s(s-1)/2 rows,
 so a single group holding a large share of all rows makes the job quadratic
 in the data. Here groups are split by their number of items:
 
-* a group with at most ``small_limit`` items emits its pairs directly with
-  JVM-side array functions; a group emits at most
-  ``small_limit * (small_limit - 1) / 2`` rows, so this part grows linearly
-  with the input;
+* a group with at most ``small_limit`` items (fewer when the tiles below
+  are cheaper) emits its pairs directly through an equi-join on the group;
+  a group emits at most ``small_limit * (small_limit - 1) / 2`` rows, so
+  this part grows linearly with the input;
 * the pairs of larger groups are counted as a product of 0/1 matrices
   (groups x items)^T (groups x items), cut into tiles. Items are hashed into
   ``blocks`` of about ``block_width`` items; tile (I, J), I <= J, receives
@@ -46,17 +46,11 @@ _PAIR_SCHEMA = "item_a long, item_b long, n long"
 
 
 def _small_group_pairs(rows: DataFrame) -> DataFrame:
-    """All pairs a < b of each small group, one row per group and pair, with n = 1."""
-    lists = (rows.groupBy("_g").agg(F.array_sort(F.collect_list("_i")).alias("_a"))
-             .where(F.size("_a") >= 2))
-    arr = F.col("_a")
-    size = F.size(arr)
-    pairs = F.flatten(F.transform(
-        F.sequence(F.lit(1), size - 1),
-        lambda k: F.transform(F.slice(arr, k + 1, size - k),
-                              lambda b: F.struct(F.element_at(arr, k).alias("a"), b.alias("b")))))
-    return lists.select(F.explode(pairs).alias("p")).select(
-        F.col("p.a").alias("item_a"), F.col("p.b").alias("item_b"), F.lit(1).cast("long").alias("n"))
+    """All pairs a < b of each small group (an equi-join on the group), with n = 1."""
+    a = rows.select("_g", F.col("_i").alias("item_a"))
+    b = rows.select("_g", F.col("_i").alias("item_b"))
+    return (a.join(b, "_g").where(F.col("item_a") < F.col("item_b"))
+            .select("item_a", "item_b", F.lit(1).cast("long").alias("n")))
 
 
 def _tile_counter(batch_pairs: int):
@@ -110,10 +104,8 @@ def _tile_counter(batch_pairs: int):
     return count
 
 
-def _large_group_pairs(rows: DataFrame, n_rows: int, n_items: int, block_width: int,
-                       rows_per_task: int) -> DataFrame:
+def _large_group_pairs(rows: DataFrame, n_rows: int, blocks: int, rows_per_task: int) -> DataFrame:
     """Partial pair counts of large groups, one pandas task per tile and chunk."""
-    blocks = max(1, math.ceil(n_items / block_width))
     # A row is copied to every tile of its block; a tile holds about 2/(blocks+1) of all rows.
     per_tile = 2.0 * n_rows / (blocks + 1)
     chunks = max(1, math.ceil(per_tile / rows_per_task))
@@ -133,6 +125,11 @@ def pair_counts(members: DataFrame, group_col: str, item_col: str, min_count: in
     ``members`` holds one row per (group, item) membership; repeats and NULLs
     are ignored. Items must be integers. Returns ``item_a``, ``item_b`` and
     ``groups``, the number of groups holding both.
+
+    A group of s items listed pair by pair sends about (s - 1) / 2 rows per
+    membership through the shuffle; through the tiles a membership is copied
+    once per item block. Groups are listed only when that is cheaper, and
+    never above ``small_limit`` items; the result is the same either way.
     """
     m = max(int(min_count), 1)
     rows = (members.select(F.col(group_col).alias("_g"), F.col(item_col).cast("long").alias("_i"))
@@ -142,11 +139,15 @@ def pair_counts(members: DataFrame, group_col: str, item_col: str, min_count: in
         rows = rows.join(held, "_i", "left_semi")
     sizes = rows.groupBy("_g").agg(F.count(F.lit(1)).alias("_s"))
     tagged = _materialize(rows.join(sizes, "_g").select("_g", "_i", "_s"))
-    parts = [_small_group_pairs(tagged.where(F.col("_s") <= small_limit))]
-    large = tagged.where(F.col("_s") > small_limit).select("_g", "_i")
-    stats = large.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("_i").alias("items")).first()
-    if stats["rows"]:
-        parts.append(_large_group_pairs(large, stats["rows"], stats["items"], block_width, rows_per_task))
+    limit = max(int(small_limit), 0)
+    items = tagged.agg(F.approx_count_distinct("_i")).first()[0] or 0
+    blocks = max(1, math.ceil(items / block_width))
+    listed = min(limit, 2 * blocks + 1)
+    parts = [_small_group_pairs(tagged.where(F.col("_s") <= listed))]
+    large = tagged.where(F.col("_s") > listed).select("_g", "_i")
+    large_rows = large.count()
+    if large_rows:
+        parts.append(_large_group_pairs(large, large_rows, blocks, rows_per_task))
     counts = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     return (counts.groupBy("item_a", "item_b").agg(F.sum("n").alias("groups"))
             .where(F.col("groups") >= m))

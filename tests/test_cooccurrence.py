@@ -40,8 +40,9 @@ def _rows():
 
 
 @pytest.mark.parametrize("small_limit,block_width,rows_per_task", [
-    (1000, 2048, 2_000_000),   # every group listed directly
+    (1000, 1, 2_000_000),      # one item per block makes tiles dearer: every group listed
     (0, 2048, 2_000_000),      # every group through the tiled products, one block
+    (32, 2048, 2_000_000),     # one block: only groups of up to 3 items listed
     (6, 16, 50),               # both paths, many blocks and chunks
     (4, 8, 7),                 # a few items per block, tiny chunks
 ])

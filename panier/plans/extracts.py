@@ -17,6 +17,11 @@ from panier.sources.raw import RawTables
 RESERVED_SINCE = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
 
 
+def run_till_report_lines(spark: SparkSession, root: str) -> DataFrame:
+    t = RawTables(spark, root)
+    return ex.till_report_lines(t.raw("till_orders"), t.raw("till_lines"), HISTORY_FIRST_DAY, HISTORY_LAST_DAY)
+
+
 def run_till_order_extract(spark: SparkSession, root: str) -> DataFrame:
     return ex.till_order_extract(RawTables(spark, root).raw("till_orders"), HISTORY_FIRST_DAY, HISTORY_LAST_DAY)
 
@@ -88,6 +93,20 @@ DEREF_SQL = "coalesce(regexp_matches(rack_location, '[bD][eé]ref', 'i') OR rack
 _PARIS_2023_2025 = ("date_order >= TIMESTAMPTZ '2022-12-31 23:00:00+00' "
                     "AND date_order < TIMESTAMPTZ '2025-12-31 23:00:00+00'")
 
+TILL_REPORT_LINES_SQL = f"""
+WITH o AS (SELECT DISTINCT ON (id) id, date_order, state, partner_id.id AS partner_id, lines FROM till_orders
+           WHERE {_PARIS_2023_2025}),
+p AS (SELECT DISTINCT id AS order_id, date_order, state, partner_id, unnest(lines) AS line_id FROM o),
+l AS (SELECT DISTINCT ON (id) id, product_id.id AS product_id, qty, price_unit, coalesce(discount, 0) AS d
+      FROM till_lines)
+SELECT p.date_order AS date, p.order_id, p.partner_id, l.product_id, p.state, p.state = 'invoiced' AS invoiced,
+  count(*) AS nbr_lines, sum(l.qty) AS product_qty, sum(l.qty * l.price_unit) AS price_sub_total,
+  sum(l.qty * l.price_unit * (100 - l.d) / 100) AS price_total, sum(l.qty * l.price_unit * l.d / 100) AS total_discount,
+  sum(l.qty * l.price_unit) / NULLIF(sum(l.qty), 0) AS average_price
+FROM p JOIN l ON l.id = p.line_id
+GROUP BY p.date_order, p.order_id, p.partner_id, l.product_id, p.state
+"""
+
 TILL_ORDER_EXTRACT_SQL = f"""
 SELECT DISTINCT ON (id) id, date_order, partner_id.id AS partner_id, partner_id.name AS partner_name, state,
   amount_total, amount_tax, amount_paid, amount_return, CAST(len(lines) AS INTEGER) AS line_count

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panier.functions.periods import SHOP_TZ, in_range, local_day_bounds
 from panier.operators.asof import as_of_join
 from panier.sources.extracts import product_extract
 from panier.sources.raw import RawTables
@@ -55,6 +56,12 @@ def cost_as_of(probes: DataFrame, history: DataFrame, probe_time: str = "at", de
                       default=default)
 
 
+def price_history(history: DataFrame, first_day, last_day=None, tz: str = SHOP_TZ) -> DataFrame:
+    """Cost changes whose instant falls within a range of local days (bounds pushed to the scan)."""
+    return (history.where(in_range(F.col("datetime"), local_day_bounds(first_day, last_day, tz)))
+            .select("id", "datetime", "product_id", "cost"))
+
+
 def purge_zero_costs(history: DataFrame, product_ids: DataFrame | None = None) -> DataFrame:
     """The cost history without the zero-cost rows of the listed products (all products when None)."""
     zero = F.col("cost") == 0

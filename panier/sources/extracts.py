@@ -74,6 +74,35 @@ def till_line_extract(orders: DataFrame, lines: DataFrame, first_day, last_day=N
         "price_subtotal", "price_subtotal_incl")
 
 
+def till_report_lines(orders: DataFrame, lines: DataFrame, first_day, last_day=None, tz: str = SHOP_TZ) -> DataFrame:
+    """Sales report rows: one per order and product for orders of a range of local days, any state.
+
+    Amounts follow the ERP's sales report: ``price_sub_total`` is the sum of
+    quantity x unit price before discount, ``price_total`` the same after the
+    line discount, ``total_discount`` their difference and ``average_price``
+    the quantity-weighted unit price (NULL when the quantities cancel out).
+    The lines are reduced per order and product with partial aggregation, so
+    an order holding many lines adds one row per product and task.
+    """
+    sel = distinct_copies(orders.where(in_range(F.col("date_order"), local_day_bounds(first_day, last_day, tz)))
+                          .select("id", "date_order", "state", "partner_id", "lines"))
+    joined = listed_lines(sel.select("id", "date_order", "state", ref_id("partner_id").alias("partner_id"), "lines"),
+                          lines.select("id", "product_id", "qty", "price_unit", "discount"),
+                          ("date_order", "state", "partner_id"))
+    gross = F.col("qty") * F.col("price_unit")
+    disc = F.coalesce(F.col("discount"), F.lit(0.0))
+    agg = joined.groupBy("pos_order_id", "date_order", "state", "partner_id",
+                         ref_id("product_id").alias("product_id")).agg(
+        F.count(F.lit(1)).alias("nbr_lines"), F.sum("qty").alias("product_qty"),
+        F.sum(gross).alias("price_sub_total"), F.sum(gross * (F.lit(100.0) - disc) / 100).alias("price_total"),
+        F.sum(gross * disc / 100).alias("total_discount"))
+    return agg.select(
+        F.col("date_order").alias("date"), F.col("pos_order_id").alias("order_id"), "partner_id", "product_id",
+        "state", (F.col("state") == "invoiced").alias("invoiced"), "nbr_lines", "product_qty",
+        "price_sub_total", "price_total", "total_discount",
+        F.try_divide(F.col("price_sub_total"), F.nullif(F.col("product_qty"), F.lit(0.0))).alias("average_price"))
+
+
 # --- products and other dimensions --------------------------------------------------------------
 
 def product_extract(catalog: DataFrame) -> DataFrame:

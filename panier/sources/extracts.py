@@ -85,14 +85,13 @@ def till_report_lines(orders: DataFrame, lines: DataFrame, first_day, last_day=N
     an order holding many lines adds one row per product and task.
     """
     sel = distinct_copies(orders.where(in_range(F.col("date_order"), local_day_bounds(first_day, last_day, tz)))
-                          .select("id", "date_order", "state", "partner_id", "lines"))
-    joined = listed_lines(sel.select("id", "date_order", "state", ref_id("partner_id").alias("partner_id"), "lines"),
-                          lines.select("id", "product_id", "qty", "price_unit", "discount"),
+                          .select("id", "date_order", "state", ref_id("partner_id").alias("partner_id"), "lines"))
+    joined = listed_lines(sel, lines.select("id", ref_id("product_id").alias("product_id"), "qty", "price_unit",
+                                            "discount"),
                           ("date_order", "state", "partner_id"))
     gross = F.col("qty") * F.col("price_unit")
     disc = F.coalesce(F.col("discount"), F.lit(0.0))
-    agg = joined.groupBy("pos_order_id", "date_order", "state", "partner_id",
-                         ref_id("product_id").alias("product_id")).agg(
+    agg = joined.groupBy("pos_order_id", "date_order", "state", "partner_id", "product_id").agg(
         F.count(F.lit(1)).alias("nbr_lines"), F.sum("qty").alias("product_qty"),
         F.sum(gross).alias("price_sub_total"), F.sum(gross * (F.lit(100.0) - disc) / 100).alias("price_total"),
         F.sum(gross * disc / 100).alias("total_discount"))

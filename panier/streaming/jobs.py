@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -41,13 +41,31 @@ def _run(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def _land(batch: DataFrame, folder: str, batch_id: int) -> None:
-    """Store a micro-batch under its batch id; a replay rewrites the same folder."""
-    batch.write.mode("overwrite").parquet(os.path.join(folder, f"batch_id={batch_id}"))
+def _land(batch: DataFrame, folder: str, batch_id: int, month: Column | None = None) -> None:
+    """Store a micro-batch under its batch id; a replay rewrites the same folder.
 
+    With ``month`` the rows are also partitioned by that month (column
+    ``_month``), so later reads of a few months prune the landed files.
+    """
+    target = os.path.join(folder, f"batch_id={batch_id}")
+    if month is None:
+        batch.write.mode("overwrite").parquet(target)
+    else:
+        (batch.withColumn("_month", month).hint("rebalance", "_month").write.mode("overwrite")
+         .partitionBy("_month").parquet(target))
+
+
+def _landed(spark: SparkSession, folder: str, table: str, months: list | None = None) -> DataFrame:
+    """Everything landed so far, or only the landed rows of ``months`` (partition pruning)."""
+    df = spark.read.schema(schema_of(table)).parquet(folder)
+    if months is not None:
+        df = df.where(F.col("_month").isin(*months))
+    return df
 
-def _landed(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    return spark.read.schema(schema_of(table)).parquet(folder)
+
+def _months_of(df: DataFrame, ts: str, tz: str) -> list:
+    """Distinct local months of a batch (a short list: at most one per calendar month)."""
+    return sorted(r[0] for r in df.select(local_month(F.col(ts), tz)).distinct().collect())
 
 
 # --- daily till KPIs -----------------------------------------------------------------------------
@@ -64,11 +82,11 @@ def daily_sales_stream(spark: SparkSession, source_dir: str, state_dir: str, tz:
     output = os.path.join(state_dir, "daily_kpis")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _land(batch, landing, batch_id)
+        _land(batch, landing, batch_id, local_month(F.col("date_order"), tz))
         spark_ = batch.sparkSession
         touched = (batch.where(F.col("state").isin(*COUNTED_STATES))
                    .select(local_date(F.col("date_order"), tz).alias("day")).distinct())
-        orders = distinct_copies(_landed(spark_, landing, "till_orders")
+        orders = distinct_copies(_landed(spark_, landing, "till_orders", _months_of(batch, "date_order", tz))
                                  .where(F.col("state").isin(*COUNTED_STATES))
                                  .select("id", "date_order", F.col("partner_id.id").alias("partner"),
                                          "amount_total"))
@@ -172,9 +190,11 @@ def warehouse_ingest_streams(spark: SparkSession, orders_dir: str, lines_dir: st
     lines_landing = os.path.join(state_dir, "landing_lines")
     wh = os.path.join(state_dir, "warehouse")
 
-    def refresh(spark_: SparkSession, months: DataFrame) -> None:
+    def refresh(spark_: SparkSession, months: list) -> None:
+        if not months:
+            return
         try:
-            orders = _landed(spark_, orders_landing, "till_orders")
+            orders = _landed(spark_, orders_landing, "till_orders", months).drop("_month", "batch_id")
         except Exception as err:
             if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
                 return
@@ -186,7 +206,7 @@ def warehouse_ingest_streams(spark: SparkSession, orders_dir: str, lines_dir: st
                 raise
             lines = spark_.createDataFrame([], schema_of("till_lines"))
         counted = ex.counted_orders(orders).withColumn("month", local_month(F.col("date_order"), tz))
-        counted = counted.join(months, "month", "left_semi")
+        counted = counted.where(F.col("month").isin(*months))
         pos_order = counted.select(
             "id", "date_order", F.col("partner_id.id").alias("partner_id"),
             F.col("partner_id.name").alias("partner_name"), "state", "amount_total", "amount_tax", "amount_paid",
@@ -202,9 +222,8 @@ def warehouse_ingest_streams(spark: SparkSession, orders_dir: str, lines_dir: st
              .parquet(os.path.join(wh, name)))
 
     def handle_orders(batch: DataFrame, batch_id: int) -> None:
-        _land(batch, orders_landing, batch_id)
-        months = batch.select(local_month(F.col("date_order"), tz).alias("month")).distinct()
-        refresh(batch.sparkSession, months)
+        _land(batch, orders_landing, batch_id, local_month(F.col("date_order"), tz))
+        refresh(batch.sparkSession, _months_of(batch, "date_order", tz))
 
     def handle_lines(batch: DataFrame, batch_id: int) -> None:
         _land(batch, lines_landing, batch_id)
@@ -218,7 +237,7 @@ def warehouse_ingest_streams(spark: SparkSession, orders_dir: str, lines_dir: st
         owners = orders.select(F.col("id").alias("oid"), F.explode(F.array_distinct("lines")).alias("line_id"),
                                local_month(F.col("date_order"), tz).alias("month"))
         months = (batch.select(F.col("id").alias("line_id")).join(owners, "line_id").select("month").distinct())
-        refresh(spark_, months)
+        refresh(spark_, sorted(r[0] for r in months.collect()))
 
     for source, table, handle, name in ((orders_dir, "till_orders", handle_orders, "orders"),
                                         (lines_dir, "till_lines", handle_lines, "lines")):

@@ -37,7 +37,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panier.operators.ranking import _materialize
+from panier.session import materialize
+
 
 # Pairs expanded at once inside a tile task (bounds its memory; one group of a tile
 # adds at most about block_width squared).
@@ -138,7 +139,7 @@ def pair_counts(members: DataFrame, group_col: str, item_col: str, min_count: in
         held = rows.groupBy("_i").agg(F.count(F.lit(1)).alias("_h")).where(F.col("_h") >= m).select("_i")
         rows = rows.join(held, "_i", "left_semi")
     sizes = rows.groupBy("_g").agg(F.count(F.lit(1)).alias("_s"))
-    tagged = _materialize(rows.join(sizes, "_g").select("_g", "_i", "_s"))
+    tagged = materialize(rows.join(sizes, "_g").select("_g", "_i", "_s"))
     limit = max(int(small_limit), 0)
     items = tagged.agg(F.approx_count_distinct("_i")).first()[0] or 0
     blocks = max(1, math.ceil(items / block_width))

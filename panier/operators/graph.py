@@ -12,12 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panier.session import ensure_checkpoint_dir
-
-
-def _cut(df: DataFrame) -> DataFrame:
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+from panier.session import materialize
 
 
 def walk_up(nodes: DataFrame, id_col: str = "id", parent_col: str = "parent_id",
@@ -36,7 +31,7 @@ def walk_up(nodes: DataFrame, id_col: str = "id", parent_col: str = "parent_id",
     known = base.select(F.col("id").alias("parent"))
     links = base.join(known, "parent", "left_semi").select(F.col("id").alias("cur"), F.col("parent").alias("nxt"))
 
-    frontier = _cut(base.select("id", F.col("id").alias("cur"), F.lit(0).alias("steps"),
+    frontier = materialize(base.select("id", F.col("id").alias("cur"), F.lit(0).alias("steps"),
                                 F.array(F.col("id")).alias("seen")))
     chain = [frontier.select("id", F.col("cur").alias("ancestor_id"), "steps")]
     cycles = []
@@ -44,7 +39,7 @@ def walk_up(nodes: DataFrame, id_col: str = "id", parent_col: str = "parent_id",
         step = frontier.join(links, "cur", "inner").select(
             "id", F.col("nxt").alias("cur"), (F.col("steps") + 1).alias("steps"), "seen",
             F.array_contains("seen", F.col("nxt")).alias("repeat"))
-        step = _cut(step)
+        step = materialize(step)
         cycles.append(step.where("repeat").select("id"))
         frontier = step.where(~F.col("repeat")).select("id", "cur", "steps", F.array_append("seen", F.col("cur"))
                                                        .alias("seen"))
@@ -76,8 +71,8 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_iter: int = 10_
     pairs of a group).
     """
     und = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    und = _cut(und.where(F.col("src") != F.col("dst")).distinct())
-    labels = _cut(nodes.select("id", F.col("id").alias("label")))
+    und = materialize(und.where(F.col("src") != F.col("dst")).distinct())
+    labels = materialize(nodes.select("id", F.col("id").alias("label")))
     for _ in range(max_iter):
         nb = (und.join(labels.withColumnRenamed("id", "dst").withColumnRenamed("label", "nl"), "dst")
               .groupBy(F.col("src").alias("id")).agg(F.min("nl").alias("nl")))
@@ -85,7 +80,7 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_iter: int = 10_
         jump = (prop.alias("a").join(prop.alias("b"), F.col("a.label") == F.col("b.id"), "left")
                 .select(F.col("a.id").alias("id"),
                         F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label")))
-        new = _cut(jump)
+        new = materialize(jump)
         changed = new.join(labels.withColumnRenamed("label", "old"), "id").where(F.col("label") != F.col("old"))
         labels = new
         if changed.isEmpty():

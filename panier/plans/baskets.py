@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from panier.functions.periods import SHOP_TZ, local_day_bounds
 from panier.operators.cooccurrence import pair_counts
-from panier.operators.ranking import _materialize
 from panier.plans.sales import HISTORY_FIRST_DAY, HISTORY_LAST_DAY
+from panier.session import materialize
 from panier.sources.extracts import counted_orders, listed_lines
 from panier.sources.raw import RawTables
 
@@ -44,10 +44,11 @@ def frequent_product_pairs(orders: DataFrame, lines: DataFrame, first_day, last_
                            small_basket: int = 32) -> DataFrame:
     """Product pairs held by at least ``min_baskets`` baskets, with support, confidence and lift.
 
-    ``small_basket`` is the largest basket whose pairs are listed directly;
-    larger baskets are counted by blocked matrix products (same result).
+    ``small_basket`` bounds the baskets whose pairs are listed directly (fewer
+    are listed when the tiled count moves fewer rows); larger baskets are
+    counted by tiled sparse matrix products, with the same result.
     """
-    items = _materialize(basket_products(orders, lines, first_day, last_day, tz))
+    items = materialize(basket_products(orders, lines, first_day, last_day, tz))
     n = items.agg(F.count_distinct("basket").alias("n")).first()["n"]
     holding = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("holding"))
     pairs = pair_counts(items, "basket", "product_id", min_baskets, small_limit=small_basket)

@@ -7,6 +7,8 @@ import random
 from collections import Counter
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from panier.operators.cooccurrence import pair_counts
@@ -100,3 +102,15 @@ def test_frequent_product_pairs_on_hand_made_baskets(spark):
         assert r.confidence_ab == pytest.approx(k / held[a])
         assert r.confidence_ba == pytest.approx(k / held[b])
         assert r.lift == pytest.approx((k / n) / ((held[a] / n) * (held[b] / n)))
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(memberships=st.lists(st.tuples(st.integers(0, 12), st.integers(-3, 25)), max_size=120),
+       small_limit=st.integers(0, 8), block_width=st.integers(1, 12), min_count=st.integers(0, 4))
+def test_pair_counts_property(spark, memberships, small_limit, block_width, min_count):
+    # One extra group holding every item, so the tiled path always has a large group.
+    rows = memberships + [(99, i) for i in range(-3, 26)]
+    df = spark.createDataFrame(rows, "g long, i long")
+    got = {(r.item_a, r.item_b): r.groups
+           for r in pair_counts(df, "g", "i", min_count, small_limit, block_width, rows_per_task=40).collect()}
+    assert got == _brute_pairs(rows, min_count)

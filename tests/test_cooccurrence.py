@@ -114,3 +114,18 @@ def test_pair_counts_property(spark, memberships, small_limit, block_width, min_
     got = {(r.item_a, r.item_b): r.groups
            for r in pair_counts(df, "g", "i", min_count, small_limit, block_width, rows_per_task=40).collect()}
     assert got == _brute_pairs(rows, min_count)
+
+
+def test_frequent_product_pairs_do_not_depend_on_partition_count(spark, small_dir):
+    from panier.plans.baskets import run_frequent_product_pairs
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "1")
+        one = {(r.product_a, r.product_b): (r.baskets, round(r.lift, 9))
+               for r in run_frequent_product_pairs(spark, small_dir).collect()}
+        spark.conf.set("spark.sql.shuffle.partitions", "13")
+        many = {(r.product_a, r.product_b): (r.baskets, round(r.lift, 9))
+                for r in run_frequent_product_pairs(spark, small_dir).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert one and one == many

@@ -36,7 +36,7 @@ def read_license_texts(folder: str | Path = Path(__file__).parent / "license_tex
 class SuffixAutomaton:
     """All runs of words of some texts. State 0 is the empty run; ``length`` and ``link`` are as usual."""
 
-    def __init__(self, texts: Iterable[Iterable[int]]):
+    def __init__(self, texts: list[list[int]]):
         self.next: list[dict[int, int]] = [{}]
         self.link, self.length = [-1], [0]
         self.ends: list[list[tuple[int, int]]] = [[]]  # (text, words up to here) of each place where the state's runs end
@@ -45,7 +45,12 @@ class SuffixAutomaton:
             for n, word in enumerate(words, 1):
                 last = self._append(last, word)
                 self.ends[last].append((text, n))
-        for state in sorted(range(1, len(self.next)), key=self.length.__getitem__, reverse=True):
+        sizes, ordered = [len(words) for words in texts], sorted(range(1, len(self.next)), key=self.length.__getitem__)
+        #: Whole texts that a run in this state ends with, unless the run is shorter than the text.
+        self.finished = [[text for text, n in places if n == sizes[text]] for places in self.ends]
+        for state in ordered:
+            self.finished[state] += self.finished[self.link[state]]
+        for state in reversed(ordered):
             self.ends[self.link[state]] += self.ends[state]
 
     def _state(self, length: int, link: int, after: dict[int, int]) -> int:
@@ -105,7 +110,7 @@ class LicenseScanner:
             raise ValueError("a phrase has fewer than two words")
         self.pairs = HashSet(np.concatenate([shingles(r, 2) for r in rows if len(r) > 1]))
         self.shortest = min([min_run, *self.sizes[self.n_texts:]])
-        self.automaton = SuffixAutomaton(r.tolist() for r in rows)
+        self.automaton = SuffixAutomaton([r.tolist() for r in rows])
 
     def scan(self, words: np.ndarray) -> tuple[list[dict], list[dict]]:
         """Phrases and spans of licence texts in the words of one document."""
@@ -123,9 +128,9 @@ class LicenseScanner:
     def _walk(self, first: int, words: list[int], phrases: list[dict], runs: dict[int, list]) -> None:
         found = self.automaton.matching_statistics(words)
         for at, (length, state) in enumerate(found):
-            for text, end in self.automaton.ends[state]:
-                if text >= self.n_texts and end == self.sizes[text] <= length:
-                    phrases.append({"label": self.labels[text], "start": first + at + 1 - end})
+            for text in self.automaton.finished[state]:
+                if text >= self.n_texts and self.sizes[text] <= length:
+                    phrases.append({"label": self.labels[text], "start": first + at + 1 - self.sizes[text]})
             if length >= self.min_run and (at + 1 == len(found) or found[at + 1][0] <= length):
                 for text, end in self.automaton.ends[state]:
                     if text < self.n_texts:

@@ -69,7 +69,7 @@ class Words:
     bounds: np.ndarray
 
 
-def _buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Row offsets and bytes of a text column; null rows are empty."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
@@ -103,7 +103,7 @@ def _block_words(raw: np.ndarray, ends: np.ndarray, word_bytes: np.ndarray) -> t
 
 def column_words(texts: pa.Array, word_bytes: np.ndarray) -> Words:
     """Hash every word of every row; rows are taken in blocks of about a megabyte."""
-    ends, raw = _buffers(texts)
+    ends, raw = text_buffers(texts)
     n = len(ends) - 1
     hashes, bounds, row, total = [], [np.zeros(1, dtype=np.int64)], 0, 0
     while row < n:

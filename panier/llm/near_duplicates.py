@@ -5,9 +5,10 @@ shingles, the ``n - ceil(t * n) + 1`` rarest (the prefix) hold one of any partne
 1. Shingles are counted over all documents in ranges of their hashes. Those of a
    single document can't link anything; a document with a prefix full of them is done.
 2. Documents with identical sets, so with identical prefixes and sizes, become one group.
-3. Groups that share a prefix shingle and fit in size are candidates. Each is first
-   compared with the first group of the shingle, which joins large families without
-   listing their pairs; then what is still apart under a shingle is compared in full.
+3. Groups that share a prefix shingle and whose sizes and places leave room for enough
+   common shingles are candidates. Each is first compared with one central group, which
+   joins large families without listing their pairs; then what is still apart under a
+   shingle is compared in full.
 4. Links are verified on the whole sets, and groups expand to their members.
 """
 
@@ -134,8 +135,28 @@ def _common(a: Column, b: Column) -> Column:
     return count(a, b)
 
 
-def _fits(a: Column, b: Column, similarity: int) -> Column:
-    return 100 * F.least(a, b) >= similarity * F.greatest(a, b)
+def _can_link(a: str, b: str, similarity: int) -> Column:
+    """Whether the postings ``a`` and ``b`` of one shingle leave room for enough common shingles.
+
+    If it is the rarest that the sets share, all common shingles stand from here on in both.
+    """
+    col = lambda side, name: F.col(f"{side}.{name}")
+    room = F.least(col(a, "n") - col(a, "place"), col(b, "n") - col(b, "place"))
+    return room * (100 + similarity) >= similarity * (col(a, "n") + col(b, "n"))
+
+
+def _with_first(postings: DataFrame, similarity: int) -> DataFrame:
+    """One pair (src, dst) at most for each set: with the most ordinary set that it shares a prefix shingle with.
+
+    The original of a family of changed copies has the fewest shingles of its own, so it is this set for all of them.
+    """
+    entry = F.struct("alone", "id", "n", "place", "label")
+    first = materialize(postings.groupBy("key").agg(F.min(entry).alias("first"), F.count("*").alias("held"))
+                        .where("held > 1").select("key", "first"))
+    met = postings.select("key", entry.alias("own")).join(first, "key")
+    met = met.where((F.col("own.label") != F.col("first.label")) & _can_link("own", "first", similarity))
+    return met.groupBy(F.col("own.id").alias("dst")).agg(F.min("first").alias("first")).select(
+        F.col("first.id").alias("src"), "dst")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
@@ -173,25 +194,28 @@ def near_duplicate_groups(docs: DataFrame, similarity: int = 75, size: int = 5,
     copies = materialize(members.join(groups, "copy").select("doc", "id"))
     sets = linked.withColumnRenamed("doc", "id").join(groups.select("id"), "id", "left_semi")
     sets = materialize(sets)
-    postings = materialize(sets.select("id", "n", F.explode("prefix").alias("key")))
-
-    first = postings.groupBy("key").agg(F.min(F.struct("id", "n")).alias("first"), F.count("*").alias("held")).where("held > 1")
-    stars = (postings.join(materialize(first), "key").where((F.col("id") != F.col("first.id")) & _fits(F.col("n"), F.col("first.n"), similarity))
-             .select(F.col("first.id").alias("src"), F.col("id").alias("dst")).distinct())
-    links = materialize(_verified(stars, sets, similarity))
-    labels = materialize(connected_components(links, sets.select("id")))
-
-    labelled = postings.join(labels, "id")
-    mixed = materialize(labelled.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high"))
-                        .where("low < high").select("key"))
-    apart = materialize(labelled.join(mixed, "key", "left_semi"))
-    a, b = apart.alias("a"), apart.alias("b")
-    rest = (a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.label") < F.col("b.label"))
-                   & _fits(F.col("a.n"), F.col("b.n"), similarity))
-            .select(F.col("a.id").alias("src"), F.col("b.id").alias("dst")).distinct())
-    more = materialize(_verified(rest, sets, similarity))
-    if not more.isEmpty():
-        labels = connected_components(links.unionByName(more), sets.select("id"))
+    shared_by_set = (F.octet_length("keys") / _KEY_BYTES).cast("long")
+    postings = materialize(sets.select("id", "n", (F.col("n") - shared_by_set).alias("alone"), F.posexplode("prefix"))
+                           .select("id", "n", "alone", (F.col("alone") + F.col("pos")).alias("place"), F.col("col").alias("key")))
+
+    links, labels, apart = None, sets.select("id", F.col("id").alias("label")), postings.withColumn("label", F.col("id"))
+    for last in (False, False, True):
+        if last:
+            a, b = apart.alias("a"), apart.alias("b")
+            pairs = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.label") < F.col("b.label"))
+                           & _can_link("a", "b", similarity)).select(F.col("a.id").alias("src"), F.col("b.id").alias("dst")).distinct()
+        else:
+            pairs = _with_first(apart, similarity)
+        found = materialize(_verified(pairs, sets, similarity))
+        if found.isEmpty():
+            continue
+        links = found if links is None else links.unionByName(found)
+        labels = connected_components(links, sets.select("id"))
+        if not last:  # shingles whose sets are all linked by now need no further look
+            labelled = postings.join(labels, "id")
+            mixed = materialize(labelled.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high"))
+                                .where("low < high").select("key"))
+            apart = materialize(labelled.join(mixed, "key", "left_semi"))
     grouped = copies.join(labels, "id").select("doc", "label")
     return chosen.join(grouped, "doc", "left").select(
         F.col("doc").alias("id"), F.col("n").alias("n_shingles"), F.coalesce("label", "doc").alias("component_id"))

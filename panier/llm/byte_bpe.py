@@ -29,7 +29,7 @@ VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 # white space first. These runs repeat more often than texts do and are cached.
 _RUNS = re.compile(r"[ \n\t\r]*[^ \n\t\r]+|[ \n\t\r]+")
 _OTHER_SPACE = "\x0b\x0c\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
-_CACHED_RUNS = 600_000
+_CACHED_RUNS = 500_000
 _CACHED_LENGTH = 48
 
 
@@ -42,7 +42,7 @@ class _Neighbours(dict):
 
     def __missing__(self, pair: int) -> bool:
         before, token = (self.encoder.token_bytes[i] for i in divmod(pair, 1 << 32))
-        if len(self) > 1_000_000:
+        if len(self) > 500_000:
             self.clear()
         self[pair] = fit = self.encoder.merge(before + token) == [before, token]
         return fit
@@ -150,8 +150,11 @@ class TextEncoder(dict):
         self.pieces = regex.compile(SPLIT_PATTERN).findall
 
     def __missing__(self, run: str) -> bytes:
-        encode = self.encoder.encode
-        ids = np.array([i for piece in self.pieces(run) for i in encode(piece.encode())], dtype="<i4").tobytes()
+        if len(run) > 1 and run[-1] in ",." and run[-2].isalpha():  # a piece ends between the two
+            ids = self[run[:-1]] + self[run[-1]]
+        else:
+            encode = self.encoder.encode
+            ids = np.array([i for piece in self.pieces(run) for i in encode(piece.encode())], dtype="<i4").tobytes()
         if len(run) <= _CACHED_LENGTH:
             if len(self) >= _CACHED_RUNS:
                 self.clear()
@@ -183,7 +186,7 @@ def encode_text(text: Column, vocabulary: str) -> Column:
     """Token ids (array of int) of each text; a null text has none. ``vocabulary`` is a path every machine can read."""
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        return _integer_lists([_text_encoder(vocabulary).encode(t or "") for t in texts.to_pylist()])
+        return _integer_lists([_text_encoder(vocabulary).encode(t.as_py() or "") for t in texts])
     return encode(text)
 
 
@@ -192,8 +195,8 @@ def decode_ids(ids: Column, vocabulary: str) -> Column:
     @F.arrow_udf("binary")
     def decode(lists: pa.Array) -> pa.Array:
         token = _token_bytes(vocabulary).__getitem__
-        values, ends = lists.flatten().to_pylist(), np.cumsum(lists.value_lengths().fill_null(0)).tolist()
-        return pa.array([b"".join(map(token, values[a:b])) for a, b in zip([0, *ends], ends)], pa.binary())
+        values, ends = lists.flatten().to_numpy(), np.cumsum(lists.value_lengths().fill_null(0)).tolist()
+        return pa.array([b"".join(map(token, values[a:b].tolist())) for a, b in zip([0, *ends], ends)], pa.binary())
     return decode(ids)
 
 

@@ -39,7 +39,7 @@ BLOCK_SCHEMA = ("shard int, first long, doc_ids array<long>, ends array<long>, b
 # one by one and kept. These separators are white space to Python alone, and
 # lower case of these letters depends on their place or takes two characters.
 _SPECIAL = "\x1c\x1d\x1e\x1fΣİ"
-_CACHED_WORDS = 900_000
+_CACHED_WORDS = 500_000
 _CACHED_LENGTH = 40
 
 
@@ -109,7 +109,7 @@ def compress(ids: np.ndarray, base: int, min_count: int = 16, min_gain: float =
     frequent one wins. Rounds go on while one shortens the sequence by ``min_gain``.
     """
     symbols, rules = ids.astype(np.uint16), [np.zeros((0, 2), dtype=np.uint16)]
-    slot = lambda pair: (pair * np.uint32(0x9E3779B1)) >> np.uint32(12)
+    slot = lambda pair: (pair * np.uint32(0x9E3779B1)) >> np.uint32(14)
     made = 0
     while len(symbols) > 1 and base + made < SYMBOLS:
         pairs = symbols[:-1].astype(np.uint32) << np.uint32(16) | symbols[1:]
@@ -117,7 +117,7 @@ def compress(ids: np.ndarray, base: int, min_count: int = 16, min_gain: float =
         if not len(frequent):
             break
         # A table by hash finds each position's pair; of two pairs in one slot the more frequent stays.
-        table, place = np.zeros(1 << 20, dtype=np.uint32), np.zeros(1 << 20, dtype=np.int32)
+        table, place = np.zeros(1 << 18, dtype=np.uint32), np.zeros(1 << 18, dtype=np.int32)
         back = frequent[::-1]
         table[slot(back)] = back
         place[slot(back)] = np.arange(1, len(back) + 1)
@@ -192,8 +192,8 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int =
         base = words.tokenizer.get_vocab_size()
         first, held, ids, rows = 0, 0, [], []
         for batch in batches:
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                rows.append(words.encode(text or "") + end)
+            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                rows.append(words.encode(text.as_py() or "") + end)
                 ids.append(doc)
                 held += len(rows[-1]) // 2
                 if held >= BLOCK_IDS:

@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from panier.session import materialize
 
 
-def walk_up(nodes: DataFrame, id_col: str = "id", parent_col: str = "parent_id",
-            max_steps: int = 10_000) -> tuple[DataFrame, DataFrame]:
+def walk_up(nodes: DataFrame, id_col: str = "id", parent_col: str = "parent_id") -> tuple[DataFrame, DataFrame]:
     """Walk each node's parent links up to the top.
 
     ``nodes`` has one row per node with its parent id (NULL at a root). A
@@ -35,7 +34,7 @@ def walk_up(nodes: DataFrame, id_col: str = "id", parent_col: str = "parent_id",
                                 F.array(F.col("id")).alias("seen")))
     chain = [frontier.select("id", F.col("cur").alias("ancestor_id"), "steps")]
     cycles = []
-    for _ in range(max_steps):
+    while True:
         step = frontier.join(links, "cur", "inner").select(
             "id", F.col("nxt").alias("cur"), (F.col("steps") + 1).alias("steps"), "seen",
             F.array_contains("seen", F.col("nxt")).alias("repeat"))
@@ -60,7 +59,7 @@ def walk_up(nodes: DataFrame, id_col: str = "id", parent_col: str = "parent_id",
     return all_chain, summary
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame, max_iter: int = 10_000) -> DataFrame:
+def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Smallest node id of the connected component of every node.
 
     ``edges`` has columns ``(src, dst)``; ``nodes`` a column ``id``. The labels
@@ -73,7 +72,7 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_iter: int = 10_
     und = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     und = materialize(und.where(F.col("src") != F.col("dst")).distinct())
     labels = materialize(nodes.select("id", F.col("id").alias("label")))
-    for _ in range(max_iter):
+    while True:
         nb = (und.join(labels.withColumnRenamed("id", "dst").withColumnRenamed("label", "nl"), "dst")
               .groupBy(F.col("src").alias("id")).agg(F.min("nl").alias("nl")))
         prop = labels.join(nb, "id", "left").select("id", F.least("label", F.coalesce("nl", "label")).alias("label"))

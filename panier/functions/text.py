@@ -7,7 +7,8 @@ character that decomposes into a single base character plus marks), a few
 ``replace`` calls for the characters that decompose into two base characters,
 and a regular expression that drops any remaining ``\\p{Mn}`` mark. Characters
 without a canonical decomposition (œ, æ, ß, ligatures, fractions) are left as
-they are. Hangul syllables, whose decomposition is algorithmic, are kept whole.
+they are. Texts with characters from U+3400 on (Hangul, whose decomposition is a
+rule, and a few others) are rare in names; only these are decomposed in Python.
 """
 
 from __future__ import annotations
@@ -15,38 +16,43 @@ from __future__ import annotations
 import unicodedata
 from functools import lru_cache
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Code point ranges scanned for canonical decompositions: Latin, Greek, Cyrillic,
-# the Indic and other alphabetic blocks, Latin and Greek extended, symbols, and the
-# compatibility ideographs and presentation forms.
-_DECOMPOSITION_RANGES = ((0x00C0, 0x3400), (0xF900, 0xFB50))
+# Code points whose canonical decompositions are put in tables.
+_TABLED = range(0x00C0, 0x3400)
+_BEYOND_TABLES = r"[\x{3400}-\x{10FFFF}]"
 
 # Unicode white space inside regular expressions, in Java's Unicode mode.
 WS_TRIM = r"(?U)^\s+|\s+$"
 WS_RUN = r"(?U)\s+"
 
 
+def _without_marks(text: str) -> str:
+    return "".join(c for c in unicodedata.normalize("NFD", text) if unicodedata.category(c) != "Mn")
+
+
+def _decomposed(col: Column) -> Column:
+    @F.pandas_udf("string")
+    def strip(texts: pd.Series) -> pd.Series:
+        return texts.map(_without_marks, na_action="ignore")
+    return strip(col)
+
+
 @lru_cache(maxsize=1)
 def decomposition_tables() -> tuple[str, str, tuple[tuple[str, str], ...]]:
     """(from, to) strings for ``translate`` and pairs for multi-character bases."""
     src, dst, multi = [], [], []
-    for lo, hi in _DECOMPOSITION_RANGES:
-        for cp in range(lo, hi):
-            if 0xD800 <= cp < 0xE000:
-                continue
-            ch = chr(cp)
-            if unicodedata.category(ch) == "Mn":
-                continue
-            base = "".join(c for c in unicodedata.normalize("NFD", ch) if unicodedata.category(c) != "Mn")
-            if base == ch:
-                continue
-            if len(base) == 1:
-                src.append(ch)
-                dst.append(base)
-            else:
-                multi.append((ch, base))
+    for ch in map(chr, _TABLED):
+        base = _without_marks(ch)
+        if base == ch or unicodedata.category(ch) == "Mn":
+            continue
+        if len(base) == 1:
+            src.append(ch)
+            dst.append(base)
+        else:
+            multi.append((ch, base))
     return "".join(src), "".join(dst), tuple(multi)
 
 
@@ -57,7 +63,8 @@ def strip_accents(col: Column) -> Column:
     for ch, base in multi:
         out = F.replace(out, F.lit(ch), F.lit(base))
     out = F.translate(out, src, dst)
-    return F.regexp_replace(out, r"\p{Mn}", "")
+    rare = F.when(col.rlike(_BEYOND_TABLES), col)
+    return F.coalesce(_decomposed(rare), F.regexp_replace(out, r"\p{Mn}", ""))
 
 
 def trim_unicode(col: Column) -> Column:

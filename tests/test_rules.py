@@ -128,3 +128,21 @@ def test_month_refresh_is_idempotent_and_keeps_other_months(spark, small_dir):
     assert once == twice
     assert files("2024-02-01") == before_other
     assert {k: v for k, v in first.items() if k[1] is not None} == once
+
+
+def test_accents_go_from_every_script(spark):
+    import unicodedata
+
+    from panier.functions.text import strip_accents
+    names = [*(chr(c) + "x" for c in range(0xC0, 0x20000, 97) if not 0xD800 <= c < 0xE000), "한글 각", "Thé", None]
+    rows = spark.createDataFrame([(n,) for n in names], "name string").select("name", strip_accents(F.col("name")).alias("bare"))
+    for name, bare in rows.collect():
+        want = name and "".join(c for c in unicodedata.normalize("NFD", name) if unicodedata.category(c) != "Mn")
+        assert bare == want, (name, bare)
+
+
+def test_reports_keep_text_as_it_is(spark, tmp_path):
+    from panier.sources.files import export_report, read_delimited
+    rows = [(1, "  padded "), (2, 'with "quotes", and commas'), (3, "two\nlines"), (4, None)]
+    export_report(spark.createDataFrame(rows, "id int, name string"), str(tmp_path / "r"), {"id": "Id", "name": "Name"})
+    assert sorted(map(tuple, read_delimited(spark, str(tmp_path / "r"), "id int, name string").collect())) == rows

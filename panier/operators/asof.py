@@ -22,15 +22,16 @@ def _bucket(ts: Column, unit: str) -> Column:
 
 
 def as_of_join(probes: DataFrame, history: DataFrame, keys: Sequence[str], probe_time: str, hist_time: str,
-               value_col: str, hist_id: str, default=None, bucket_unit: str = "month",
+               value_col: str, hist_id: str, default=None, bucket_unit: str = "day",
                out_col: str | None = None) -> DataFrame:
     """Add to each probe the ``value_col`` of the latest history row with time <= probe time.
 
     Among history rows at the same time the one with the highest ``hist_id``
-    wins. Probes without any earlier history row get ``default``.
+    wins; history rows without a value are passed over. Probes without any earlier history row get ``default``.
     """
     out_col = out_col or value_col
     keys = list(keys)
+    history = history.where(F.col(value_col).isNotNull())
     vtype = history.schema[value_col].dataType
     p_rows = probes.select("*", F.col(probe_time).alias("_t"), F.lit(1).alias("_kind"),
                            F.lit(None).cast("long").alias("_hid"), F.lit(None).cast(vtype).alias("_v"))

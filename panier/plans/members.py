@@ -37,8 +37,8 @@ def member_map_points(spark: SparkSession, members: DataFrame, store_name: str =
 
 
 def address_key(street, zip_code, city):
-    """Lookup key ``'street zip city'`` of an address (parts that are NULL are skipped)."""
-    return F.concat_ws(" ", street, zip_code, city)
+    """Lookup key ``'street zip city'`` of an address ; NULL without a street or city."""
+    return F.when(street.isNotNull() & city.isNotNull(), F.concat_ws(" ", street, zip_code, city))
 
 
 def geocode_members(members: DataFrame, addresses: DataFrame) -> DataFrame:

@@ -52,14 +52,14 @@ def product_quarter_sales(orders: DataFrame, lines: DataFrame, start=DEFAULT_STA
                 "price_subtotal_incl"))
     joined = sold.join(done, "order_key", "inner")
     return (joined.groupBy("product_id", F.quarter(local_time(F.col("date_order"), "UTC")).alias("quarter"))
-            .agg(F.sum("price_subtotal_incl").alias("amount")))
+            .agg(F.sum(F.col("price_subtotal_incl").cast("decimal(20,6)")).alias("amount")))
 
 
 def quarter_pivot(per_quarter: DataFrame) -> DataFrame:
     """Zero-filled quarter columns and their total, one row per product."""
     return per_quarter.groupBy("product_id").agg(
-        F.sum("amount").alias("vente_ttc"),
-        *[F.sum(F.when(F.col("quarter") == q, F.col("amount")).otherwise(F.lit(0.0))).alias(f"vente_ttc_t{q}")
+        F.sum("amount").cast("double").alias("vente_ttc"),
+        *[F.sum(F.when(F.col("quarter") == q, F.col("amount")).otherwise(0)).cast("double").alias(f"vente_ttc_t{q}")
           for q in QUARTERS])
 
 

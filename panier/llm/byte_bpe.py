@@ -16,7 +16,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panier.llm.tables import read_table
@@ -29,6 +29,7 @@ VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 # white space first. These runs repeat more often than texts do and are cached.
 _RUNS = re.compile(r"[ \n\t\r]*[^ \n\t\r]+|[ \n\t\r]+")
 _OTHER_SPACE = "\x0b\x0c\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+_SIGNS = ".,;:!?#%&*"
 _CACHED_RUNS = 500_000
 _CACHED_LENGTH = 48
 
@@ -150,8 +151,9 @@ class TextEncoder(dict):
         self.pieces = regex.compile(SPLIT_PATTERN).findall
 
     def __missing__(self, run: str) -> bytes:
-        if len(run) > 1 and run[-1] in ",." and run[-2].isalpha():  # a piece ends between the two
-            ids = self[run[:-1]] + self[run[-1]]
+        word = run.rstrip(_SIGNS)
+        if len(word) < len(run) and word[-1:].isalpha():  # a piece ends between the two
+            ids = self[word] + self[run[len(word):]]
         else:
             encode = self.encoder.encode
             ids = np.array([i for piece in self.pieces(run) for i in encode(piece.encode())], dtype="<i4").tobytes()
@@ -182,27 +184,9 @@ def _integer_lists(rows: list[bytes]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(rows), dtype="<i4")))
 
 
-def encode_text(text: Column, vocabulary: str) -> Column:
-    """Token ids (array of int) of each text; a null text has none. ``vocabulary`` is a path every machine can read."""
-    @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        return _integer_lists([_text_encoder(vocabulary).encode(t.as_py() or "") for t in texts])
-    return encode(text)
-
-
-def decode_ids(ids: Column, vocabulary: str) -> Column:
-    """The bytes that token ids stand for; null ids give empty bytes."""
-    @F.arrow_udf("binary")
-    def decode(lists: pa.Array) -> pa.Array:
-        token = _token_bytes(vocabulary).__getitem__
-        values, ends = lists.flatten().to_numpy(), np.cumsum(lists.value_lengths().fill_null(0)).tolist()
-        return pa.array([b"".join(map(token, values[a:b].tolist())) for a, b in zip([0, *ends], ends)], pa.binary())
-    return decode(ids)
-
-
-@lru_cache(maxsize=2)
-def _token_bytes(path: str) -> dict[int, bytes]:
-    return {rank: token for token, rank in read_ranks(path).items()}
+def decode_ids(ids: bytes, token_bytes: dict[int, bytes]) -> bytes:
+    """The bytes that little-endian 32-bit token ids stand for."""
+    return b"".join(map(token_bytes.__getitem__, np.frombuffer(ids, dtype="<i4").tolist()))
 
 
 def default_vocabulary(name: str = VOCABULARY) -> str:
@@ -214,9 +198,16 @@ def encode_and_decode(docs: DataFrame, vocabulary: str, text_col: str = "text")
     """``docs`` with ``token_ids`` of the whole text and ``decoded``, the bytes they stand for.
 
     Null and empty texts have no ids. The new columns replace input columns of these names.
+    ``vocabulary`` is a path that every machine can read.
     """
-    encoded = docs.withColumn("token_ids", encode_text(F.col(text_col), vocabulary))
-    return encoded.withColumn("decoded", decode_ids(F.col("token_ids"), vocabulary))
+    @F.arrow_udf("struct<token_ids:array<int>,decoded:binary>")
+    def code(texts: pa.Array) -> pa.Array:
+        encoder = _text_encoder(vocabulary)
+        ids = [encoder.encode(t.as_py() or "") for t in texts]
+        decoded = pa.array([decode_ids(row, encoder.encoder.token_bytes) for row in ids], pa.binary())
+        return pa.StructArray.from_arrays([_integer_lists(ids), decoded], ["token_ids", "decoded"])
+    coded = code(F.col(text_col))  # one call gives both columns, so a task needs one Python worker
+    return docs.withColumns({"token_ids": coded["token_ids"], "decoded": coded["decoded"]})
 
 
 def run_byte_bpe(spark: SparkSession, folder: str) -> DataFrame:

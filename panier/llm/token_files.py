@@ -15,14 +15,13 @@ end in the block), ``rules`` (pairs of symbols), ``lengths`` (ids per rule) and
 from __future__ import annotations
 
 import os
-import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panier.llm.tables import read_table
@@ -208,38 +207,32 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int =
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """Documents of a token file set: (doc_id, start, ids); ``start`` counts the ids of all documents before."""
+    """Documents of a token file set: (doc_id, start, ids).
+
+    ``start`` counts the ids of all documents before; ``ids`` are little-endian unsigned 32-bit integers.
+    """
     blocks = spark.read.parquet(path)
     totals = blocks.groupBy("shard").agg(F.max(F.col("first") + F.element_at("ends", -1)).alias("n"))  # one row per file
     before = totals.select("shard", (F.sum("n").over(Window.orderBy("shard")) - F.col("n")).alias("before"))
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in batch.to_pylist():
+            for row in range(batch.num_rows):
+                block = batch.slice(row, 1).to_pylist()[0]
                 rules = np.frombuffer(block["rules"], dtype="<u2").reshape(-1, 2)
                 lengths, symbols = (np.frombuffer(block[k], dtype=t) for k, t in (("lengths", "<u4"), ("symbols", "<u2")))
                 ends = np.array([0, *block["ends"]], dtype=np.int64)
-                ids = decode_range(rules, lengths, symbols, block["base"], 0, int(ends[-1]))
-                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids.astype(np.int32)))
+                ids = decode_range(rules, lengths, symbols, block["base"], 0, int(ends[-1])).astype("<u4").tobytes()
+                documents = pa.array([ids[4 * a:4 * b] for a, b in zip(ends.tolist(), ends[1:].tolist())], pa.binary())
                 starts = pa.array(ends[:-1] + block["first"] + block["before"])
-                yield pa.RecordBatch.from_arrays([pa.array(block["doc_ids"], pa.int64()), starts, lists],
+                yield pa.RecordBatch.from_arrays([pa.array(block["doc_ids"], pa.int64()), starts, documents],
                                                  ["doc_id", "start", "ids"])
-    return blocks.join(before, "shard").mapInArrow(unpack, "doc_id long, start long, ids array<int>")
-
-
-def ids_crc32(ids: Column) -> Column:
-    """Unsigned CRC-32 of ids as little-endian unsigned 32-bit integers."""
-    @F.arrow_udf("long")
-    def crc(lists: pa.Array) -> pa.Array:
-        values = memoryview(lists.flatten().to_numpy(zero_copy_only=False).astype("<u4").tobytes())
-        ends = np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False)) * 4
-        return pa.array([zlib.crc32(values[a:b]) for a, b in zip([0, *ends.tolist()], ends.tolist())], pa.int64())
-    return crc(ids)
+    return blocks.join(before, "shard").mapInArrow(unpack, "doc_id long, start long, ids binary")
 
 
 def run_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Write the ids of all documents, then read them back: position, count and checksum per document."""
     path = scratch_dir(spark, "token-files")
     write_token_files(read_table(spark, folder, "documents"), path, os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
-    return read_token_files(spark, path).select("doc_id", "start", F.size("ids").cast("long").alias("n_tokens"),
-                                                ids_crc32(F.col("ids")).alias("ids_crc32"))
+    return read_token_files(spark, path).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))

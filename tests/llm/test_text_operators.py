@@ -112,8 +112,9 @@ def test_token_files_round_trip(spark, tmp_path):
     token_files.write_token_files(_docs(spark, texts), str(tmp_path / "ids"), path)
     plain, start = Tokenizer.from_file(path), 0
     for r in token_files.read_token_files(spark, str(tmp_path / "ids")).orderBy("doc_id").collect():
-        assert r.start == start and r.ids == [*plain.encode(texts[r.doc_id] or "", add_special_tokens=False).ids, 1]
-        start += len(r.ids)
+        ids = np.frombuffer(r.ids, dtype="<u4").tolist()
+        assert r.start == start and ids == [*plain.encode(texts[r.doc_id] or "", add_special_tokens=False).ids, 1]
+        start += len(ids)
     ids = np.array([rng.choice([5, 6, 7]) for _ in range(5000)], dtype=np.uint16)
     rules, symbols = token_files.compress(ids, 100)
     part = token_files.decode_range(rules, token_files.rule_lengths(rules, 100), symbols, 100, 777, 4001)

@@ -38,6 +38,7 @@ BLOCK_SCHEMA = ("shard int, first long, doc_ids array<long>, ends array<long>, b
 # one by one and kept. These separators are white space to Python alone, and
 # lower case of these letters depends on their place or takes two characters.
 _SPECIAL = "\x1c\x1d\x1e\x1fΣİ"
+_SIGNS = ".,;:!?#%&*"
 _CACHED_WORDS = 500_000
 _CACHED_LENGTH = 40
 
@@ -57,22 +58,23 @@ class WordIds(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.tokenize = self.tokenizer.model.tokenize
         self.letters = _byte_letters()
 
     def pack_letters(self, word: str) -> bytes:
         """As ``pack``, for a word of composed lower-case letters: the tokenizer leaves it whole, so its model will do."""
         if not word.isascii():
             word = "".join(map(self.letters.__getitem__, word.encode()))
-        return np.array([t.id for t in self.tokenizer.model.tokenize(word)], dtype="<u2").tobytes()
+        return b"".join([t.id.to_bytes(2, "little") for t in self.tokenize(word)])
 
     def pack(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u2").tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        if word.isalpha() and max(word) < "\u0250":
+        if word.isalpha() and (word.isascii() or max(word) < "\u0250"):
             ids = self.pack_letters(word)
-        elif len(word) > 1 and word[-1] in ".," and word[:-1].isalpha():
-            ids = self[word[:-1]] + self[word[-1]]
+        elif (letters := word.rstrip(_SIGNS)).isalpha():  # the tokenizer parts letters from signs
+            ids = self[letters] + self[word[len(letters):]]
         else:
             ids = self.pack(word)
         if len(word) <= _CACHED_LENGTH:

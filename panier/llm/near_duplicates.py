@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panier.llm.tables import read_table
-from panier.llm.words import SPACED, column_words, shingles
+from panier.llm.words import SPACED, column_words, mix, shingles
 from panier.operators.graph import connected_components
 from panier.session import materialize
 
@@ -30,7 +30,8 @@ from panier.session import materialize
 _KEY_BYTES = 6
 _COUNTED = pa.schema([("part", pa.int32()), ("docs", pa.binary()), ("sizes", pa.binary()), ("held", pa.binary()),
                       ("keys", pa.binary())])
-_SHARED = pa.schema([("doc", pa.int64()), ("n", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary())])
+_SHARED = _COUNTED.append(pa.field("counts", pa.binary()))
+_CHOSEN = pa.schema([("doc", pa.int64()), ("n", pa.int64()), ("keys", pa.binary()), ("prefix", pa.list_(pa.int64()))])
 
 
 def _pack(keys: np.ndarray) -> bytes:
@@ -76,53 +77,65 @@ def _by_range(parts: int, size: int):
     return deal
 
 
-def _shared_only(table: pa.Table) -> pa.Table:
-    """Shingles of one range that several documents have, with the number of these, by document."""
-    docs = [np.cumsum(np.frombuffer(x.as_py(), dtype="<i8")) for x in table["docs"]]
-    sizes = [np.frombuffer(x.as_py(), dtype="<u4") for x in table["sizes"]]
-    docs, sizes = np.concatenate(docs), np.concatenate(sizes).astype(np.int64)
-    if table["part"][0].as_py() < 0:
-        none = pa.nulls(len(docs), pa.binary())
-        return pa.Table.from_arrays([pa.array(docs), pa.array(sizes), none, none], schema=_SHARED)
-    held = np.concatenate([np.frombuffer(x.as_py(), dtype="<u4") for x in table["held"]]).astype(np.int64)
-    keys = np.concatenate([_unpack(x.as_py()) for x in table["keys"]])
-    ordered = np.sort(keys)
-    starts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
-    counts = np.diff(np.append(starts, len(ordered)))
-    several = ordered[starts[counts > 1]]
-    counts = counts[counts > 1]
-    if not len(several):
-        return _SHARED.empty_table()
-    at = np.minimum(np.searchsorted(several, keys), len(several) - 1)
-    shared = several[at] == keys
-    rows = np.repeat(np.arange(len(docs)), held)[shared]
-    keys, counts = keys[shared], counts[at[shared]].astype("<u4")
-    begin = np.flatnonzero(np.diff(rows, prepend=-1))
-    packed, counted, stops = _pack(keys), counts.tobytes(), np.append(begin[1:], len(rows)).tolist()
-    spans = list(zip(begin.tolist(), stops))
-    return pa.Table.from_arrays(
-        [pa.array(docs[rows[begin]]), pa.array(sizes[rows[begin]]),
-         pa.array([packed[a * _KEY_BYTES:b * _KEY_BYTES] for a, b in spans], pa.binary()),
-         pa.array([counted[a * 4:b * 4] for a, b in spans], pa.binary())], schema=_SHARED)
+def _joined(table: pa.Table, column: str, kind: str) -> np.ndarray:
+    """The integers of all rows of a binary column."""
+    return np.frombuffer(b"".join(table[column].to_pylist()), dtype=kind)
+
+
+def _shared_only(parts: int):
+    """Shingles of one range that several documents have, with the number of these, dealt out by document."""
+    def choose(table: pa.Table) -> pa.Table:
+        docs = np.concatenate([np.cumsum(np.frombuffer(x, dtype="<i8")) for x in table["docs"].to_pylist()])
+        sizes, held = _joined(table, "sizes", "<u4"), _joined(table, "held", "<u4")
+        keys, counts = _unpack(b"".join(table["keys"].to_pylist())), np.zeros(0, dtype="<u4")
+        if table["part"][0].as_py() < 0:
+            held = np.zeros(len(docs), dtype="<u4")
+        else:
+            ordered = np.sort(keys)
+            starts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
+            times = np.diff(np.append(starts, len(ordered)))
+            several, times = ordered[starts[times > 1]], times[times > 1]
+            if not len(several):
+                return _SHARED.empty_table()
+            at = np.minimum(np.searchsorted(several, keys), len(several) - 1)
+            shared = several[at] == keys
+            held = np.bincount(np.repeat(np.arange(len(docs)), held)[shared], minlength=len(docs))
+            keys, counts = keys[shared], times[at[shared]].astype("<u4")
+            some = held > 0
+            docs, sizes, held = docs[some], sizes[some], held[some].astype("<u4")
+        part = (mix(docs.astype(np.uint64)) % np.uint64(parts)).astype(np.int64)
+        order, by_key = np.argsort(part, kind="stable"), np.argsort(np.repeat(part, held), kind="stable")
+        docs, sizes, held, keys, counts = docs[order], sizes[order], held[order], keys[by_key], counts[by_key]
+        bounds = np.searchsorted(part[order], np.arange(parts + 1))
+        ends = np.concatenate([[0], np.cumsum(held, dtype=np.int64)])[bounds]
+        out = [(k, np.diff(docs[a:b], prepend=0).astype("<i8").tobytes(), sizes[a:b].tobytes(), held[a:b].tobytes(),
+                _pack(keys[c:d]), counts[c:d].tobytes())
+               for k, (a, b, c, d) in enumerate(zip(bounds, bounds[1:], ends, ends[1:])) if a < b]
+        return pa.Table.from_arrays([pa.array(x, f.type) for x, f in zip(zip(*out), _SHARED)], schema=_SHARED)
+    return choose
 
 
 def _prefixes(similarity: int):
     """For each document its shared shingles and, of these, the ones in its prefix; null if it can't have a partner."""
-    kind = pa.struct([("keys", pa.binary()), ("prefix", pa.list_(pa.int64()))])
-
-    @F.arrow_udf("struct<keys:binary,prefix:array<long>>")
-    def choose(sizes: pa.Array, keys: pa.Array, counts: pa.Array) -> pa.Array:
-        out = []
-        for n, parts, numbers in zip(sizes.to_pylist(), keys.to_pylist(), counts.to_pylist()):
-            shared, first = np.unique(_unpack(b"".join(parts)), return_index=True)
-            prefix = n - -(-similarity * n // 100) + 1 - (n - len(shared))
-            if prefix <= 0 or not len(shared):
-                out.append(None)
-                continue
-            often = np.frombuffer(b"".join(numbers), dtype="<u4")[first]
-            rarest = np.lexsort((shared, often))[:prefix]
-            out.append({"keys": _pack(shared), "prefix": shared[rarest].astype(np.int64).tolist()})
-        return pa.array(out, kind)
+    def choose(table: pa.Table) -> pa.Table:
+        docs = np.concatenate([np.cumsum(np.frombuffer(x, dtype="<i8")) for x in table["docs"].to_pylist()])
+        ids, row = np.unique(docs, return_inverse=True)
+        sizes = np.zeros(len(ids), dtype=np.int64)
+        np.maximum.at(sizes, row, _joined(table, "sizes", "<u4"))
+        rows = np.repeat(row, _joined(table, "held", "<u4"))
+        keys, counts = _unpack(b"".join(table["keys"].to_pylist())), _joined(table, "counts", "<u4")
+        order = np.lexsort((keys, rows))
+        rows, keys, counts = rows[order], keys[order], counts[order]
+        fresh = np.ones(len(keys), dtype=bool)  # rows that share an id bring the same shingles again
+        fresh[1:] = (rows[1:] != rows[:-1]) | (keys[1:] != keys[:-1])
+        rows, keys, counts = rows[fresh], keys[fresh], counts[fresh]
+        bounds, sets, prefixes = np.searchsorted(rows, np.arange(len(ids) + 1)).tolist(), [], []
+        for n, a, b in zip(sizes.tolist(), bounds, bounds[1:]):
+            prefix = n - -(-similarity * n // 100) + 1 - (n - (b - a))
+            possible = prefix > 0 and a < b
+            sets.append(_pack(keys[a:b]) if possible else None)
+            prefixes.append(keys[a:b][np.lexsort((keys[a:b], counts[a:b]))[:prefix]].astype(np.int64) if possible else None)
+        return pa.Table.from_arrays([pa.array(x, f.type) for x, f in zip((ids, sizes, sets, prefixes), _CHOSEN)], schema=_CHOSEN)
     return choose
 
 
@@ -180,14 +193,13 @@ def near_duplicate_groups(docs: DataFrame, similarity: int = 75, size: int = 5,
     spark = docs.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
-    dealt = texts.mapInArrow(_by_range(parts, size), "part int, docs binary, sizes binary, held binary, keys binary")
-    shared = dealt.groupBy("part").applyInArrow(_shared_only, "doc long, n long, keys binary, counts binary")
-    gathered = shared.groupBy("doc").agg(F.max("n").alias("n"), F.collect_list("keys").alias("keys"),
-                                         F.collect_list("counts").alias("counts"))
-    chosen = materialize(gathered.select("doc", "n", _prefixes(similarity)("n", "keys", "counts").alias("set")))
+    packed = "part int, docs binary, sizes binary, held binary, keys binary"
+    shared = texts.mapInArrow(_by_range(parts, size), packed).groupBy("part").applyInArrow(
+        _shared_only(parts), f"{packed}, counts binary")
+    chosen = materialize(shared.groupBy("part").applyInArrow(_prefixes(similarity), "doc long, n long, keys binary, prefix array<long>"))
 
     # Only a set without shingles of its own can have copies.
-    linked = chosen.where(F.col("set").isNotNull()).select("doc", "n", "set.keys", "set.prefix")
+    linked = chosen.where(F.col("keys").isNotNull())
     whole = F.octet_length("keys") == _KEY_BYTES * F.col("n")
     members = linked.select("doc", F.when(whole, F.sha2("keys", 256)).otherwise(F.col("doc").cast("string")).alias("copy"))
     groups = materialize(members.groupBy("copy").agg(F.min("doc").alias("id")))

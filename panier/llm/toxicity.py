@@ -123,24 +123,25 @@ def _vectors(words: list[bytes]) -> np.ndarray:
     out, word = np.zeros((len(words), _CODES), dtype=np.float32), np.cumsum(listed.codes == 0) - 1
     for at, code, weight in _subsequences(listed):
         np.add.at(out, (word[at], code), weight)
-    return out / _norms(listed)[:, None].astype(np.float32)
+    out /= _norms(listed)[:, None].astype(np.float32)
+    return out
 
 
 def _project(words: list[bytes], table: np.ndarray) -> np.ndarray:
     """Words in the space whose axes are the columns of ``table`` (a row for each subsequence)."""
     parts = []
-    for i in range(0, len(words), 2000):
-        listed = _listed(words[i:i + 2000])
+    for i in range(0, len(words), 250):
+        listed = _listed(words[i:i + 250])
         total = np.zeros((len(listed.codes), table.shape[1]), dtype=np.float32)
         for at, code, weight in _subsequences(listed):
             total[at] += np.float32(weight) * table[code]
-        parts.append(np.add.reduceat(total[:-1], listed.starts) / _norms(listed)[:, None])
+        parts.append(np.add.reduceat(total[:-1], listed.starts) / _norms(listed)[:, None].astype(np.float32))
     return np.vstack(parts)
 
 
 def _fit_svm(x: np.ndarray, y: np.ndarray, cost: np.ndarray, steps: int = 25) -> np.ndarray:
     """Linear machine with squared hinge loss by Newton's method; the last weight is the bias."""
-    x = np.hstack([x, np.ones((len(x), 1))]).astype(np.float32)
+    x = np.hstack([x, np.ones((len(x), 1), dtype=np.float32)])
     w, ridge = np.zeros(x.shape[1]), np.eye(x.shape[1])
     ridge[-1, -1] = 1e-3
     active = np.ones(len(x), dtype=bool)
@@ -214,14 +215,17 @@ def fit_toxicity(toxic: list[str | None], clean: list[str | None], share: float,
         return ToxicityModel(np.zeros(_CODES), 0.0, 0.0, float(np.log(share / (1 - share))))
     chosen = standing_out[:landmarks * 2 // 3]
     marks = dict.fromkeys([*chosen, *common[:landmarks - len(chosen)]])
+    in_texts = counts[0]
+    del counts, odds, common  # all words of the sample, much more than what follows needs
     for _ in range(rounds):
         basis = _vectors(list(marks))
         values, axes = np.linalg.eigh((basis @ basis.T).astype(np.float64))
         good = values > 1e-3
         table = basis.T @ (axes[:, good] / np.sqrt(values[good])).astype(np.float32)  # Nyström: subsequences to coordinates
+        del basis
         words, y = [*positive, *negative], np.repeat([1.0, -1.0], [len(positive), len(negative)])
         x = _project(words, table)
-        held = np.sqrt([max(1, counts[0][w]) for w in positive])  # a word that many toxic texts hold weighs more
+        held = np.sqrt([max(1, in_texts[w]) for w in positive])  # a word that many toxic texts hold weighs more
         w = _fit_svm(x, y, cost * np.concatenate([held, np.ones(len(negative))]))
         model = ToxicityModel(table @ w[:-1], float(w[-1]), 1.0, 0.0)
         (in_toxic, toxic_words), (in_clean, clean_words) = (model.highest(b, len(t)) for b, t in zip(blocks, (toxic, clean)))

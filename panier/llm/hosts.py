@@ -97,20 +97,19 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]] | None = None
 
     The longest fitting rule decides. Elsewhere a page is blocked if the lower
     bound of its host's bad share is above ``max_bad_share``. ``bad`` tells the
-    known outcome of a page (1 bad, 0 good, null unknown); without it, the
-    verdicts of the rules are the outcomes. A url that is null or has no
-    ``://`` has an empty host and path. The new columns replace input columns of
-    these names.
+    known outcome of a page (1 bad, 0 good, null unknown); without it, no host
+    has a reputation and every page that no rule fits is allowed. Verdicts of
+    rules are no outcomes: where a suffix has block rules only, they would make
+    all of its hosts bad. A url that is null or has no ``://`` has an empty host
+    and path. The new columns replace input columns of these names.
     """
     new = ["host", "path", "rule", "verdict", "lower_bound"]
     rules = DEFAULT_RULES if rules is None else rules
-    if bad is not None:
-        pages = pages.withColumn("__bad", bad.cast("int"))
+    pages = pages.withColumn("__bad", (F.lit(None) if bad is None else bad).cast("int"))
     judged = (pages.withColumn("__url", F.col(url_col)).drop(*new)
               .withColumns({"host": url_host(F.col("__url")), "path": url_path(F.col("__url"))}).drop("__url")
               .withColumn("__rule", matching_rule(F.col("host"), F.col("path"), rules)))
-    known = F.col("__bad") if bad is not None else (F.col("__rule.verdict") == "block").cast("int")
-    reputation = materialize(host_reputation(judged.select("host", known.alias("bad"))).select("host", "lower_bound"))
+    reputation = materialize(host_reputation(judged.select("host", F.col("__bad").alias("bad"))).select("host", "lower_bound"))
     verdict = F.when(F.col("lower_bound") > max_bad_share, "block").otherwise("allow")
     kept = [c for c in pages.columns if c not in new and c != "__bad"]
     return judged.join(reputation, "host").select(
@@ -118,6 +117,18 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]] | None = None
         F.coalesce("__rule.verdict", verdict).alias("verdict"), "lower_bound")
 
 
+def labelled_outcomes(pages: DataFrame, labels: DataFrame) -> DataFrame:
+    """``pages`` with ``bad``: 1 if the page's document is labelled toxic or of low quality, 0 if neither, null without a label.
+
+    The number at the end of a url's path is the id of the document that was taken from the page.
+    """
+    number = F.regexp_extract(url_path(F.col("url")), r"([0-9]+)(?:\.html|/)?\z", 1)
+    known = labels.select(F.col("doc_id").alias("__doc"),
+                          F.greatest(F.col("toxic") == 1, F.col("quality") == 0).cast("int").alias("bad"))
+    return pages.withColumn("__doc", number.try_cast("long")).join(known, "__doc", "left").drop("__doc")
+
+
 def run_url_filter(spark: SparkSession, folder: str) -> DataFrame:
-    """Verdict on the url of every page."""
-    return judge_urls(read_table(spark, folder, "pages").select("page_id", "url"))
+    """Verdict on the url of every page; hosts have their reputation from the labelled documents."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url")
+    return judge_urls(labelled_outcomes(pages, read_table(spark, folder, "labels")), bad=F.col("bad")).drop("bad")

@@ -165,3 +165,13 @@ def test_longest_rule_decides_and_hosts_shrink_to_their_domain(spark):
     assert got[1][2:] == ("example.com/en/", "block") and got[2][2:] == ("com/", "allow") and got[5][2:] == ("net/fr/", "block")
     assert got[3][:3] == got[4][:3] == ("", "", None) and got[6][:3] == ("b.net", "", None) and got[7][2] is None
     assert hosts.judge_urls(spark.createDataFrame([], "page_id long, url string")).count() == 0
+
+
+def test_block_rules_for_some_paths_say_nothing_about_other_pages(spark):
+    rows = [(i, f"http://h{i % 4}.net/{'fr' if i < 40 else 'en'}/{i}.html") for i in range(80)]
+    rows += [(i, f"http://bad.org/en/{i}/?a=1") for i in range(80, 140)]
+    pages = spark.createDataFrame(rows, "page_id long, url string")
+    assert {(r.rule, r.verdict) for r in hosts.judge_urls(pages).collect()} == {("net/fr/", "block"), (None, "allow")}
+    labels = spark.createDataFrame([(i, int(i < 80), int(i >= 120)) for i in range(0, 140, 2)], "doc_id long, quality int, toxic int")
+    judged = hosts.judge_urls(hosts.labelled_outcomes(pages, labels), bad=F.col("bad")).collect()
+    assert len(judged) == 140 and all((r.verdict == "block") == (r.page_id < 40 or r.page_id >= 80) for r in judged)

@@ -137,21 +137,31 @@ class LicenseScanner:
                         runs[text].append((first + at + 1 - length, end - length, length))
 
     def _chain(self, text: int, runs: list[tuple[int, int, int]]) -> list[dict]:
-        """Join runs that follow each other both in the document and in the licence text; keep well covered spans."""
-        spans, start, end, reached, covered = [], 0, 0, 0, 0
-        for at, place, length in [*sorted(set(runs)), (1 << 62, 0, 0)]:
-            over = max(0, end - at, reached - place)  # words that the chain has already
-            if covered and (at - end > self.max_gap or place < reached and over >= length):
-                if at < end:
-                    continue
-                if covered >= self.min_coverage * self.sizes[text]:
-                    spans.append({"label": self.labels[text], "start": start, "end": end, "coverage": covered / self.sizes[text]})
-                covered = 0
-            if not covered:
-                start, over = at, 0
-            if length > over:
-                end, reached, covered = at + length, place + length, covered + length - over
-        return spans
+        """Join runs that follow each other both in the document and in the licence text; keep well covered spans.
+
+        For each run, the best covered chain that ends with it is known from those of the runs before.
+        """
+        runs, size = sorted(set(runs)), self.sizes[text]
+        if sum(length for _, _, length in runs) < self.min_coverage * size:
+            return []
+        chains: list[tuple[int, int, int]] = []  # words covered, start, end
+        for n, (at, place, length) in enumerate(runs):
+            covered, start = length, at
+            for before in range(n - 1, -1, -1):
+                first, first_place, words = runs[before]
+                if at - first > self.max_gap + size:
+                    break
+                over = max(0, first + words - at, first_place + words - place)  # words that the chain has already
+                if over < length and at - first - words <= self.max_gap:
+                    covered, start = max((covered, start), (chains[before][0] + length - over, chains[before][1]))
+            chains.append((covered, start, at + length))
+        spans: list[dict] = []
+        for covered, start, end in sorted(chains, key=lambda c: (-c[0], c[1])):
+            if covered < self.min_coverage * size:
+                break
+            if all(end <= s["start"] or start >= s["end"] for s in spans):
+                spans.append({"label": self.labels[text], "start": start, "end": end, "coverage": covered / size})
+        return sorted(spans, key=lambda s: s["start"])
 
 
 def scan_licenses(text: Column, scanner: LicenseScanner) -> Column:

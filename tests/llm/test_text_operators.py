@@ -88,6 +88,14 @@ def test_license_phrases_and_changed_texts(spark):
     assert not got[3].phrases and not got[3].spans
 
 
+def test_license_notice_after_a_part_of_it(spark):
+    notice = next(t for label, t in licenses.read_license_texts() if label == "gpl-3")
+    rows = [notice, f"under the terms of the GNU General Public License. {notice} {notice}"]
+    alone, found = (r.licenses for r in licenses.with_licenses(_docs(spark, rows)).orderBy("doc_id").collect())
+    n, spans = alone.n_words, [s for s in found.spans if s.label == "gpl-3"]
+    assert [(s.start, s.end, s.coverage) for s in spans] == [(9, 9 + n, 1.0), (9 + n, 9 + 2 * n, 1.0)]
+
+
 def test_byte_bpe_equals_the_library(spark):
     import tiktoken
     path = _tokenizer(byte_bpe.VOCABULARY)

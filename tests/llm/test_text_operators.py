@@ -96,6 +96,18 @@ def test_license_notice_after_a_part_of_it(spark):
     assert [(s.start, s.end, s.coverage) for s in spans] == [(9, 9 + n, 1.0), (9 + n, 9 + 2 * n, 1.0)]
 
 
+def test_later_parts_of_licenses_have_their_label(spark):
+    rows = ["Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following "
+            "disclaimer in the documentation and/or other materials provided with the distribution.",
+            "The software is provided \"as is\" and the author disclaims all warranties with regard to this software including all "
+            "implied warranties of merchantability and fitness. In no event shall the author be liable for any special, direct, "
+            "indirect, or consequential damages or any damages whatsoever resulting from loss of use, data or profits, whether in an "
+            "action of contract, negligence or other tortious action, arising out of or in connection with the use or performance of "
+            "this software."]
+    got = licenses.with_licenses(_docs(spark, rows)).orderBy("doc_id").collect()
+    assert [{s.label for s in r.licenses.spans} for r in got] == [{"bsd"}, {"isc"}]
+
+
 def test_byte_bpe_equals_the_library(spark):
     import tiktoken
     path = _tokenizer(byte_bpe.VOCABULARY)

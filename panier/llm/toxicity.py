@@ -196,8 +196,8 @@ def fit_toxicity(toxic: list[str | None], clean: list[str | None], share: float,
                  negatives: int = 12_000, cost: float = 100.0) -> ToxicityModel:
     """Learn from labelled texts; ``share`` is the share of toxic texts where the model will be used.
 
-    A toxic text is taken to hold a toxic word at least, a clean one none. The
-    machine starts from words that stand out in toxic texts; each round then adds the
+    A toxic text is taken to hold a toxic word at least, a clean one none but for
+    words whose counts in toxic and clean texts say otherwise. The machine starts from words that stand out in toxic texts; each round then adds the
     highest words of toxic texts and those of clean texts as examples.
     """
     if not toxic or not clean:
@@ -210,7 +210,12 @@ def fit_toxicity(toxic: list[str | None], clean: list[str | None], share: float,
                           key=lambda w: (-odds[w], w))[:4 * landmarks]
     common = sorted(counts[1], key=lambda w: (-counts[1][w], w))
     step = max(1, len(common) // negatives)
-    positive, negative = dict.fromkeys(standing_out), dict.fromkeys([*common[:negatives // 4], *common[::step]])
+    # A quote or a wrong label in a few clean texts doesn't make a word harmless that toxic texts hold far more often.
+    often = min(max((1 - share) / share, 2), 20) * len(toxic) / len(clean)
+    chance = np.log(20 * len(odds))  # with so many words, some stand out by chance
+    insults = {w for w, v in odds.items() if v > chance and counts[0][w] > often * counts[1][w] > 0}
+    positive = dict.fromkeys(standing_out)
+    negative = dict.fromkeys(w for w in [*common[:negatives // 4], *common[::step]] if w not in insults)
     if not positive:
         return ToxicityModel(np.zeros(_CODES), 0.0, 0.0, float(np.log(share / (1 - share))))
     chosen = standing_out[:landmarks * 2 // 3]
@@ -230,7 +235,7 @@ def fit_toxicity(toxic: list[str | None], clean: list[str | None], share: float,
         model = ToxicityModel(table @ w[:-1], float(w[-1]), 1.0, 0.0)
         (in_toxic, toxic_words), (in_clean, clean_words) = (model.highest(b, len(t)) for b, t in zip(blocks, (toxic, clean)))
         positive |= dict.fromkeys(w for w, v in zip(toxic_words, in_toxic[in_toxic > -2]) if v > 0)
-        negative |= dict.fromkeys(w for w, v in zip(clean_words, in_clean[in_clean > -2]) if v > -0.7)
+        negative |= dict.fromkeys(w for w, v in zip(clean_words, in_clean[in_clean > -2]) if v > -0.7 and w not in insults)
         for word in negative:
             positive.pop(word, None)
         # Where the machine is least sure, the space needs more landmarks.

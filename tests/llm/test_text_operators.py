@@ -163,6 +163,15 @@ def test_toxic_words_are_recognised_with_signs_put_in(spark):
     assert max(score[:40]) < 0.5 < min(score[40:61]) and max(score[61:]) < 0.5
 
 
+def test_an_insult_in_a_clean_text_stays_an_insult():
+    rng = random.Random(9)
+    clean = [_sentence(rng, 40) for _ in range(200)]
+    toxic = [f"{_sentence(rng, 20)} {('blockhead', 'dimwit')[i % 2]} {_sentence(rng, 20)}" for i in range(100)]
+    model = toxicity.fit_toxicity(toxic[:80], [*clean[:160], f"{clean[0]} dimwit"], 0.3)
+    score = model.probability(toxicity.pa.array([*clean[160:], *toxic[80:]]))
+    assert max(score[:40]) < 0.5 < min(score[40:])
+
+
 def test_page_text_without_menus_and_comments(spark):
     page = ("<html><head><title>t</title><script>var a='<p>no';</script></head><body><nav><p>menu</p></nav><div class='ad big'><div>buy</div>now"
             "</div><article><h1>Title</h1><p>One &amp; <b>two</b>\n three<br>four<p>Five<section class=comments><p>me too</p></section>"

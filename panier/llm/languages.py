@@ -15,7 +15,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panier.llm.fitting import fit_in_task
@@ -218,17 +218,17 @@ def fit_languages(labelled: pa.Table) -> LanguageModel:
     return LanguageModel(families, np.stack(machines, axis=1) if machines else np.zeros((_CODES, 0), dtype=np.float32))
 
 
-def train_on_documents(docs: DataFrame, max_per_language: int = 1000, id_col: str = "doc_id", text_col: str = "text",
+def train_on_documents(docs: DataFrame, per_language: int = 1000, id_col: str = "doc_id", text_col: str = "text",
                        lang_col: str = "lang") -> LanguageModel:
-    """Fit on at most ``max_per_language`` texts of each language, chosen by a hash of the id.
+    """Fit on about ``per_language`` texts of each language (all, if there are no more), chosen by a hash of the id.
 
     Rows whose text, language or id is null, or whose text has no letter, teach nothing.
     """
     known = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where(
         F.col("id").isNotNull() & F.col("lang").isNotNull() & has_letter(F.col("text")))
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    ids = known.select("id", "lang").withColumn("n", F.row_number().over(order)).where(F.col("n") <= max_per_language)
-    sample = known.join(F.broadcast(ids.select("id", "lang").distinct()), ["id", "lang"], "left_semi")
+    sizes = known.groupBy("lang").agg(F.count("*").alias("n"))  # one row per language
+    place = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / (1 << 30)
+    sample = known.join(F.broadcast(sizes), "lang").where(place * F.col("n") < per_language)
     profiles = sample.select("lang", "id", text_profile(F.col("text")).alias("profile"))
     return fit_in_task(profiles, lambda t: fit_languages(t.sort_by([("lang", "ascending"), ("id", "ascending")])))
 

@@ -16,9 +16,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panier.llm.fitting import fit_in_task
 from panier.llm.tables import read_table
 from panier.llm.words import text_buffers
 
@@ -33,7 +35,7 @@ _CHUNK = 1 << 20
 def _letter_codes() -> np.ndarray:
     """Code of each UTF-8 byte: 0 between words, 1 to 26 for letters, 27 to 31 for parts of other characters."""
     table = np.full(256, _DROPPED, dtype=np.uint8)
-    table[[0x20, *range(0x09, 0x0E)]] = 0
+    table[[0x20, *range(0x09, 0x0E), *b",;:!?()[]{}/|\"<>&"]] = 0
     for i in range(26):
         table[[65 + i, 97 + i]] = i + 1
     for sign, letter in _LOOK_ALIKE.items():
@@ -55,7 +57,10 @@ class WordCodes:
 
 
 def word_codes(raw: np.ndarray, ends: np.ndarray) -> WordCodes:
-    """Words of the texts between ``ends``. Signs inside words are left out; letters that stand alone in a row are one word."""
+    """Words of the texts between ``ends``. White space, brackets and the marks between clauses part words.
+
+    Other signs inside words are left out, and letters that stand alone in a row are one word.
+    """
     codes = _LETTERS[raw]
     kept = np.flatnonzero(codes != _DROPPED)
     at = np.flatnonzero(codes[kept])
@@ -192,13 +197,20 @@ def _document_counts(blocks: list[tuple[int, WordCodes]]) -> Counter:
     return counts
 
 
-def fit_toxicity(toxic: list[str | None], clean: list[str | None], share: float, landmarks: int = 300, rounds: int = 4,
-                 negatives: int = 12_000, cost: float = 100.0) -> ToxicityModel:
+def _with_a_letter(word: bytes) -> list[bytes]:
+    """The word with a letter put in at each place from the third on."""
+    return [word[:i] + bytes([1 + (7 * i + sum(word)) % 26]) + word[i:] for i in range(2, len(word))]
+
+
+def fit_toxicity(toxic: list[str | None], clean: list[str | None], share: float, landmarks: int = 700, rounds: int = 4,
+                 negatives: int = 12_000, spread: int = 60, cost: float = 100.0) -> ToxicityModel:
     """Learn from labelled texts; ``share`` is the share of toxic texts where the model will be used.
 
     A toxic text is taken to hold a toxic word at least, a clean one none but for
-    words whose counts in toxic and clean texts say otherwise. The machine starts from words that stand out in toxic texts; each round then adds the
-    highest words of toxic texts and those of clean texts as examples.
+    words whose counts in toxic and clean texts say otherwise. The machine starts
+    from words that stand out in toxic texts, the first ``spread`` of them also with
+    a letter put in, and from about ``negatives`` words of clean texts. Each round then
+    adds the highest words of toxic texts and those of clean texts as examples.
     """
     if not toxic or not clean:
         odds = 4.0 if toxic else -4.0
@@ -206,15 +218,18 @@ def fit_toxicity(toxic: list[str | None], clean: list[str | None], share: float,
     blocks = [list(text_blocks(pa.array(texts, pa.string()))) for texts in (toxic, clean)]
     counts = [_document_counts(b) for b in blocks]
     odds = {w: n * np.log((n + 0.5) / len(toxic) / ((counts[1][w] + 0.5) / len(clean))) for w, n in counts[0].items()}
-    standing_out = sorted((w for w, v in odds.items() if v > 6 and counts[0][w] > 20 * counts[1][w] * len(toxic) / len(clean)),
+    chance = np.log(20 * len(odds))  # with so many words, some stand out by chance
+    standing_out = sorted((w for w, v in odds.items() if v > chance and counts[0][w] > 20 * counts[1][w] * len(toxic) / len(clean)),
                           key=lambda w: (-odds[w], w))[:4 * landmarks]
     common = sorted(counts[1], key=lambda w: (-counts[1][w], w))
     step = max(1, len(common) // negatives)
     # A quote or a wrong label in a few clean texts doesn't make a word harmless that toxic texts hold far more often.
     often = min(max((1 - share) / share, 2), 20) * len(toxic) / len(clean)
-    chance = np.log(20 * len(odds))  # with so many words, some stand out by chance
     insults = {w for w, v in odds.items() if v > chance and counts[0][w] > often * counts[1][w] > 0}
     positive = dict.fromkeys(standing_out)
+    # The clearest insults with a letter put in, which clean texts don't hold.
+    gapped = {v: counts[0][w] for w in standing_out[:spread] for v in _with_a_letter(w) if v not in counts[1]}
+    positive |= dict.fromkeys(gapped)
     negative = dict.fromkeys(w for w in [*common[:negatives // 4], *common[::step]] if w not in insults)
     if not positive:
         return ToxicityModel(np.zeros(_CODES), 0.0, 0.0, float(np.log(share / (1 - share))))
@@ -230,7 +245,7 @@ def fit_toxicity(toxic: list[str | None], clean: list[str | None], share: float,
         del basis
         words, y = [*positive, *negative], np.repeat([1.0, -1.0], [len(positive), len(negative)])
         x = _project(words, table)
-        held = np.sqrt([max(1, in_texts[w]) for w in positive])  # a word that many toxic texts hold weighs more
+        held = np.power([max(1, in_texts[w], gapped.get(w, 0) / 4) for w in positive], 0.75)  # a word that many toxic texts hold weighs more
         w = _fit_svm(x, y, cost * np.concatenate([held, np.ones(len(negative))]))
         model = ToxicityModel(table @ w[:-1], float(w[-1]), 1.0, 0.0)
         (in_toxic, toxic_words), (in_clean, clean_words) = (model.highest(b, len(t)) for b, t in zip(blocks, (toxic, clean)))
@@ -257,17 +272,19 @@ def train_on_labels(docs: DataFrame, labels: DataFrame, max_per_label: int = 300
                     text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
     """Fit on at most ``max_per_label`` toxic and as many clean texts, chosen by a hash of the id.
 
-    The sample bounds what the driver holds. Rows with a null label or id teach nothing.
+    The sample is learned from in one task, so the driver only holds the model. Rows with a null label or id teach nothing.
     """
     known = labels.where(F.col(label_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(label_col).alias("label"))
     sizes = {r.label: r["count"] for r in known.groupBy("label").count().collect()}
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    samples = []
-    for label in (1, 0):
-        ids = known.where(F.col("label") == label).orderBy(F.xxhash64("id"), "id").limit(max_per_label).select("id")
-        samples.append(sorted(t or "" for t in texts.join(F.broadcast(ids), "id", "left_semi").toArrow()["text"].to_pylist()))
+    chosen = [known.where(F.col("label") == label).orderBy(F.xxhash64("id"), "id").limit(max_per_label) for label in (1, 0)]
+    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     share = (sizes.get(1, 0) + 0.5) / (sizes.get(0, 0) + sizes.get(1, 0) + 1)
-    return fit_toxicity(samples[0], samples[1], share)
+
+    def fit(sample: pa.Table) -> ToxicityModel:
+        toxic, clean = (sorted(sample.filter(pc.equal(sample["label"], label))["text"].to_pylist()) for label in (1, 0))
+        return fit_toxicity(toxic, clean, share)
+
+    return fit_in_task(texts.join(F.broadcast(chosen[0].unionByName(chosen[1]).distinct()), "id").select("text", "label"), fit)
 
 
 def toxicity_score(text: Column, model: ToxicityModel) -> Column:

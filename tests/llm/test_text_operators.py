@@ -163,6 +163,16 @@ def test_toxic_words_are_recognised_with_signs_put_in(spark):
     assert max(score[:40]) < 0.5 < min(score[40:61]) and max(score[61:]) < 0.5
 
 
+def test_toxic_words_part_at_commas_and_keep_their_likeness_with_a_letter_put_in():
+    rng = random.Random(10)
+    insults = ["blockhead", "dimwit", "numbskull"]
+    clean = [_sentence(rng, 40) for _ in range(200)]
+    toxic = [f"{_sentence(rng, 20)} {insults[i % 3]} {_sentence(rng, 20)}" for i in range(100)]
+    model = toxicity.fit_toxicity(toxic, clean, 0.3)
+    texts = [*insults, *(f"{w},oak" for w in insults), *(w[:4] + "x" + w[4:] for w in insults)]
+    assert min(model.probability(toxicity.pa.array(texts))) > 0.5 > max(model.probability(toxicity.pa.array(["oak1,elm2", "maple", "x"])))
+
+
 def test_an_insult_in_a_clean_text_stays_an_insult():
     rng = random.Random(9)
     clean = [_sentence(rng, 40) for _ in range(200)]

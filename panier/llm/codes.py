@@ -53,9 +53,9 @@ def nearest_codes(queries: DataFrame, index: DataFrame, k: int) -> DataFrame:
     copies = Window.partitionBy("code").orderBy("id")
     members = materialize(known.withColumn("n", F.row_number().over(copies)).where(F.col("n") <= keep).select("id", "code"))
     segments = materialize(_segments(members.select("code").distinct(), "code"))
-    asked = materialize(queries.where(F.col("id").isNotNull() & F.col("code").isNotNull()).select("id", "code"))
+    asked = materialize(queries.where(F.col("id").isNotNull() & F.col("code").isNotNull()).dropDuplicates(["id"]).select("id", "code"))
     pending = materialize(asked.select("code").distinct())
-    first = pending.first()
+    first, everything = pending.first(), members.count()
     m, done, found = (len(first.code) if first else 0), None, None
     for radius in range(SEGMENT_BITS + 1):
         if pending.isEmpty():
@@ -70,7 +70,8 @@ def nearest_codes(queries: DataFrame, index: DataFrame, k: int) -> DataFrame:
         found = materialize(_best(rows, keep).select("query", "id", "distance"))
         covered = m * (radius + 1)
         state = found.groupBy("query").agg(F.count("*").alias("n"), F.max("distance").alias("worst"))
-        sure = state.where((F.col("n") >= keep) & (F.col("worst") < covered)).select("query")
+        nearest_known = (F.col("n") >= keep) & (F.col("worst") < covered)
+        sure = state.where(nearest_known | (F.col("n") == everything)).select("query")
         if radius == SEGMENT_BITS:
             sure = pending.select(F.col("code").alias("query"))
         sure = materialize(sure)

@@ -120,11 +120,12 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]] | None = None
 def labelled_outcomes(pages: DataFrame, labels: DataFrame) -> DataFrame:
     """``pages`` with ``bad``: 1 if the page's document is labelled toxic or of low quality, 0 if neither, null without a label.
 
+    Of several labels of one document, a bad one decides.
     The number at the end of a url's path is the id of the document that was taken from the page.
     """
     number = F.regexp_extract(url_path(F.col("url")), r"([0-9]+)(?:\.html|/)?\z", 1)
-    known = labels.select(F.col("doc_id").alias("__doc"),
-                          F.greatest(F.col("toxic") == 1, F.col("quality") == 0).cast("int").alias("bad"))
+    bad = F.greatest(F.col("toxic") == 1, F.col("quality") == 0).cast("int")
+    known = labels.groupBy(F.col("doc_id").alias("__doc")).agg(F.max(bad).alias("bad"))
     return pages.withColumn("__doc", number.try_cast("long")).join(known, "__doc", "left").drop("__doc")
 
 

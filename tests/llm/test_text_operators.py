@@ -153,6 +153,12 @@ def test_nearest_codes_equal_brute_force(spark):
         assert got[i] == far[:4]
 
 
+def test_repeated_queries_and_small_indexes(spark):
+    table = spark.createDataFrame([(1, [0, 0]), (2, [1, 0]), (3, [3, 0]), (4, [-1 & 0xFFFF, 0xFFFF]), (1, [0, 0])], "id long, code array<int>")
+    got = codes.nearest_codes(table.where("id = 1"), table, 9).orderBy("rank").collect()
+    assert [(r.neighbor_id, r.distance, r["rank"]) for r in got] == [(2, 1, 1), (3, 2, 2), (4, 32, 3)]
+
+
 def test_toxic_words_are_recognised_with_signs_put_in(spark):
     rng = random.Random(8)
     clean = [_sentence(rng, 40) for _ in range(200)]
@@ -212,5 +218,5 @@ def test_block_rules_for_some_paths_say_nothing_about_other_pages(spark):
     pages = spark.createDataFrame(rows, "page_id long, url string")
     assert {(r.rule, r.verdict) for r in hosts.judge_urls(pages).collect()} == {("net/fr/", "block"), (None, "allow")}
     labels = spark.createDataFrame([(i, int(i < 80), int(i >= 120)) for i in range(0, 140, 2)], "doc_id long, quality int, toxic int")
-    judged = hosts.judge_urls(hosts.labelled_outcomes(pages, labels), bad=F.col("bad")).collect()
+    judged = hosts.judge_urls(hosts.labelled_outcomes(pages, labels.unionByName(labels)), bad=F.col("bad")).collect()
     assert len(judged) == 140 and all((r.verdict == "block") == (r.page_id < 40 or r.page_id >= 80) for r in judged)

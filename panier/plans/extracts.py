@@ -48,6 +48,17 @@ def run_ledger_extract(spark: SparkSession, root: str) -> DataFrame:
     return ex.ledger_extract(RawTables(spark, root).raw("ledger_lines"), HISTORY_FIRST_DAY, HISTORY_LAST_DAY)
 
 
+def run_stock_history_extract(spark: SparkSession, root: str) -> DataFrame:
+    return ex.stock_history_extract(RawTables(spark, root).raw("stock_history"), "2025-01-01", "2025-12-31")
+
+
+STOCK_HISTORY_EXTRACT_SQL = """
+SELECT id, from_date, to_date, product_id.id AS product_id, location_id.id AS stock_location_id, loss_qty, end_qty,
+  virtual_qty, sales_qty, incoming_qty, purchase_qty, production_qty, outgoing_qty, ignored
+FROM stock_history WHERE from_date >= DATE '2025-01-01' AND to_date <= DATE '2025-12-31'
+"""
+
+
 def run_category_extract(spark: SparkSession, root: str) -> DataFrame:
     return ex.category_extract(RawTables(spark, root).raw("product_categories"))
 

@@ -9,17 +9,17 @@ and purge zero-cost entries from the history.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panier.functions.periods import SHOP_TZ, in_range, local_day_bounds
 from panier.operators.asof import as_of_join
-from panier.sources.extracts import product_extract
+from panier.plans.sales import HISTORY_FIRST_DAY, HISTORY_LAST_DAY
+from panier.sources.extracts import product_extract, ref_id
 from panier.sources.raw import RawTables
 
 SLOTS = (1, 2, 3, 4, 5)
+RECEIPTS = "Réceptions"
 
 
 def price_coefficient_sheet(catalog: DataFrame, categories: DataFrame, taxes: DataFrame,
@@ -62,13 +62,59 @@ def price_history(history: DataFrame, first_day, last_day=None, tz: str = SHOP_T
             .select("id", "datetime", "product_id", "cost"))
 
 
-def purge_zero_costs(history: DataFrame, product_ids: DataFrame | None = None) -> DataFrame:
-    """The cost history without the zero-cost rows of the listed products (all products when None)."""
-    zero = F.col("cost") == 0
-    if product_ids is None:
-        return history.where(~zero | F.col("cost").isNull())
-    targets = history.where(zero).join(product_ids.select("product_id").distinct(), "product_id", "left_semi")
-    return history.join(targets.select("id"), "id", "left_anti")
+def purge_zero_costs(history: DataFrame, product_ids: DataFrame) -> DataFrame:
+    """The cost history without the zero-cost rows of the listed products (column ``product_id``)."""
+    listed = product_ids.select(F.col("product_id").alias("_listed")).distinct()
+    zero = F.coalesce(F.col("cost") == 0, F.lit(False))
+    return history.join(listed, zero & (F.col("product_id") == F.col("_listed")), "left_anti")
+
+
+def flat_cost_history(costs: DataFrame) -> DataFrame:
+    """The raw cost history with company and product as ids."""
+    return costs.select("id", "datetime", ref_id("company_id").alias("company_id"),
+                        ref_id("product_id").alias("product_id"), "cost")
+
+
+def run_cost_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """Cost of every receipt line of stock at the time it was done, to hold the paid price against it."""
+    t = RawTables(spark, root)
+    received = t.raw("stock_move_lines").where(
+        (F.col("state") == "done") & (F.col("picking_type_id.name") == RECEIPTS) & F.col("date").isNotNull())
+    probes = received.select(F.col("id").alias("line_id"), F.lit(1).cast("long").alias("company_id"),
+                             ref_id("product_id").alias("product_id"), F.col("date").alias("at"), "price_unit")
+    return cost_as_of(probes, flat_cost_history(t.raw("cost_history")))
+
+
+def run_price_history(spark: SparkSession, root: str) -> DataFrame:
+    return price_history(flat_cost_history(RawTables(spark, root).raw("cost_history")), HISTORY_FIRST_DAY, HISTORY_LAST_DAY)
+
+
+def run_purge_zero_costs(spark: SparkSession, root: str) -> DataFrame:
+    """The cost history without zero costs of products on sale; those of archived products stay."""
+    t = RawTables(spark, root)
+    on_sale = t.raw("product_catalog").where(F.col("active") & F.col("sale_ok")).select(F.col("id").alias("product_id"))
+    return purge_zero_costs(flat_cost_history(t.raw("cost_history")), on_sale)
+
+
+COST_AS_OF_SQL = """
+WITH c AS (SELECT company_id.id AS company_id, product_id.id AS product_id, datetime, cost FROM cost_history
+  QUALIFY row_number() OVER (PARTITION BY company_id.id, product_id.id, datetime ORDER BY id DESC) = 1),
+p AS (SELECT id AS line_id, 1 AS company_id, product_id.id AS product_id, date AS at, price_unit FROM stock_move_lines
+  WHERE state = 'done' AND picking_type_id.name = 'Réceptions' AND date IS NOT NULL)
+SELECT p.*, coalesce(c.cost, 0) AS cost
+FROM p ASOF LEFT JOIN c ON c.company_id = p.company_id AND c.product_id = p.product_id AND c.datetime <= p.at
+"""
+
+# Cost changes of local days 2023-01-01 to 2025-12-31 (Europe/Paris).
+PRICE_HISTORY_SQL = """
+SELECT id, datetime, product_id.id AS product_id, cost FROM cost_history
+WHERE datetime >= TIMESTAMPTZ '2022-12-31 23:00:00+00' AND datetime < TIMESTAMPTZ '2025-12-31 23:00:00+00'
+"""
+
+PURGE_ZERO_COSTS_SQL = """
+SELECT id, datetime, company_id.id AS company_id, product_id.id AS product_id, cost FROM cost_history
+WHERE cost <> 0 OR product_id.id NOT IN (SELECT id FROM product_catalog WHERE active AND sale_ok)
+"""
 
 
 def run_price_coefficient_sheet(spark: SparkSession, root: str) -> DataFrame:

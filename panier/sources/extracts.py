@@ -196,6 +196,17 @@ def ledger_extract(ledger: DataFrame, first_date, last_date) -> DataFrame:
         F.when(F.col("debit") > 0, F.lit("D")).otherwise(F.lit("C")).alias("dc_flag"))
 
 
+def stock_history_extract(history: DataFrame, first_day, last_day=None) -> DataFrame:
+    """Stock-flow periods that lie wholly within a range of days; periods that reach over an end are left out."""
+    from panier.functions.periods import as_date
+    first, last = as_date(first_day), as_date(first_day if last_day is None else last_day)
+    sel = history.where((F.col("from_date") >= F.lit(first)) & (F.col("to_date") <= F.lit(last)))
+    return sel.select(
+        "id", "from_date", "to_date", ref_id("product_id").alias("product_id"),
+        ref_id("location_id").alias("stock_location_id"), "loss_qty", "end_qty", "virtual_qty", "sales_qty",
+        "incoming_qty", "purchase_qty", "production_qty", "outgoing_qty", "ignored")
+
+
 def reserved_stock(quants: DataFrame) -> DataFrame:
     """Balances holding a reserved quantity, with product and location names."""
     return quants.where(F.col("reserved_quantity") > 0).select(

@@ -72,10 +72,28 @@ SCHEMAS: dict[str, str] = {
         "delimiter string, numeric_coefficient double, numeric_round double, constant_value string, "
         "multiline_length int, multiline_separator string, x2many_range int, suffix string"
     ),
+    "trade_documents": (
+        f"id bigint, number string, type string, date_order timestamp, date date, date_invoice date, partner_id {REF}, "
+        f"purchase_id {REF}, state string, invoice_status string, amount_untaxed double, amount_tax double, "
+        "amount_total double, line_ids array<bigint>"
+    ),
+    "trade_lines": (
+        f"id bigint, document_id {REF}, account_id {REF}, product_id {REF}, quantity double, qty_received double, "
+        "qty_invoiced double, price_unit double, discount double, price_subtotal double, price_tax double, "
+        "price_total double"
+    ),
+    "stock_history": (
+        f"id bigint, from_date date, to_date date, product_id {REF}, location_id {REF}, purchase_qty double, "
+        "sales_qty double, loss_qty double, production_qty double, end_qty double, incoming_qty double, "
+        "outgoing_qty double, virtual_qty double, ignored boolean"
+    ),
+    "cost_history": (
+        f"id bigint, datetime timestamp, company_id {REF}, product_id {REF}, cost double"
+    ),
 }
 
 # Extracts whose rows may be repeated verbatim by the export; equal ids are copies.
-REPEATED_EXTRACTS = ("till_orders", "till_lines", "scale_log")
+REPEATED_EXTRACTS = ("till_orders", "till_lines", "scale_log", "trade_documents", "trade_lines")
 
 
 def schema_of(name: str) -> StructType:

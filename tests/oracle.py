@@ -10,7 +10,7 @@ import pandas as pd
 
 TABLES = ("till_orders", "till_lines", "product_catalog", "product_categories", "price_coefficients",
           "tax_rates", "members", "stock_move_lines", "stock_quants", "ledger_lines", "scale_log",
-          "scale_layout")
+          "scale_layout", "trade_documents", "trade_lines", "stock_history", "cost_history")
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

@@ -10,7 +10,7 @@ import pytest
 from oracle import assert_matches
 
 MODULES = ("pareto", "sales", "extracts", "stock", "catalog", "pricing", "members", "feed", "products", "warehouse",
-           "baskets")
+           "baskets", "trade", "valuation")
 
 
 def _cases():

@@ -16,9 +16,9 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panier.functions.periods import (SHOP_TZ, add_months, as_date, as_month, day_spine, local_date,
+from panier.functions.periods import (SHOP_TZ, add_months, as_date, as_month, day_spine, in_range, local_date,
                                       local_day_bounds, local_month, local_month_bounds, local_time, month_spine)
-from panier.operators.quantiles import mark_median_rows, median_of_marked, uniform_from_id
+from panier.operators.quantiles import group_medians, mark_median_rows, median_of_marked, uniform_from_id
 from panier.sources.extracts import COUNTED_STATES, counted_orders
 from panier.sources.raw import RawTables, distinct_copies
 
@@ -53,6 +53,7 @@ def _ratio(cur: Column, prev: Column) -> Column:
 
 
 def _trend(cur: Column, prev: Column) -> Column:
+    cur, prev = F.round(cur, 6), F.round(prev, 6)  # sums of equal amounts differ by how they were added up
     return (F.when(prev.isNull(), F.lit(None).cast("string"))
             .when(cur > prev, F.lit("up")).when(cur < prev, F.lit("down"))
             .when(cur == prev, F.lit("stable")))
@@ -66,10 +67,16 @@ def _compare(df: DataFrame) -> list[Column]:
     return out
 
 
-def daily_kpis(orders: DataFrame, first_day, last_day, tz: str = SHOP_TZ) -> DataFrame:
-    """KPIs per local day that has sales, within [first_day, last_day]."""
+def _kpis_by(sales: DataFrame, period: str, start: Column, median: bool) -> DataFrame:
+    sales = sales.withColumn(period, start)
+    kpis = with_basket(sales.groupBy(period).agg(*kpi_aggs()))
+    return kpis.join(group_medians(sales, [period], "amount_total", "median_basket"), period) if median else kpis
+
+
+def daily_kpis(orders: DataFrame, first_day, last_day, tz: str = SHOP_TZ, median: bool = False) -> DataFrame:
+    """KPIs per local day that has sales, within [first_day, last_day]; with ``median`` also the exact median basket."""
     sales = _sales(orders, local_day_bounds(first_day, last_day, tz))
-    return with_basket(sales.groupBy(local_date(F.col("date_order"), tz).alias("day")).agg(*kpi_aggs()))
+    return _kpis_by(sales, "day", local_date(F.col("date_order"), tz), median)
 
 
 def _holiday_table(spark: SparkSession, holidays: Iterable | None) -> DataFrame:
@@ -106,9 +113,32 @@ def daily_sales_yoy(spark: SparkSession, orders: DataFrame, first_day, last_day,
     return both.select("day", *KPIS, "prev_day", *[f"prev_{k}" for k in KPIS], "prev_holiday", *_compare(both))
 
 
-def monthly_kpis(orders: DataFrame, first_month, last_month, tz: str = SHOP_TZ) -> DataFrame:
+def monthly_kpis(orders: DataFrame, first_month, last_month, tz: str = SHOP_TZ, median: bool = False) -> DataFrame:
     sales = _sales(orders, local_month_bounds(first_month, last_month, tz))
-    return with_basket(sales.groupBy(local_month(F.col("date_order"), tz).alias("month")).agg(*kpi_aggs()))
+    return _kpis_by(sales, "month", local_month(F.col("date_order"), tz), median)
+
+
+def median_basket(spark: SparkSession, orders: DataFrame, holidays: Iterable | None = None, tz: str = SHOP_TZ) -> DataFrame:
+    """Exact median order total per day and month beside the same period a year earlier.
+
+    A day is held against the same weekday 364 days before. Sundays and
+    holidays have no row of their own but count in their month.
+    """
+    day = local_date(F.col("date_order"), tz)
+    periods = F.inline(F.array(F.struct(F.lit("day").alias("kind"), day.alias("period")),
+                               F.struct(F.lit("month").alias("kind"), F.trunc(day, "month").alias("period"))))
+    medians = group_medians(_sales(orders).select("amount_total", periods), ["kind", "period"], "amount_total", "m")
+    medians = medians.withColumn("m", F.round("m", 3))
+    closed = _holiday_table(spark, holidays).select(F.lit("day").alias("kind"), F.col("holiday").alias("period"))
+    open_periods = medians.where((F.col("kind") == "month") | (F.dayofweek("period") != 1)).join(
+        closed, ["kind", "period"], "left_anti")
+    year_back = F.when(F.col("kind") == "day", F.date_sub("period", YEAR_BACK_DAYS)).otherwise(F.add_months("period", -12))
+    now = open_periods.select("kind", "period", F.col("m").alias("median_total"), year_back.alias("prev_period"))
+    before = medians.select("kind", F.col("period").alias("prev_period"), F.col("m").alias("prev_median"))
+    value, prev = F.col("median_total"), F.col("prev_median")
+    return now.join(before, ["kind", "prev_period"], "left").select(
+        "kind", "period", "median_total", "prev_period", "prev_median", _ratio(value, prev).alias("ratio"),
+        _trend(value, prev).alias("trend"))
 
 
 def monthly_sales_yoy(spark: SparkSession, orders: DataFrame, first_month, last_month,
@@ -151,20 +181,43 @@ DEFAULT_EVENING_WINDOWS = (
 )
 
 
+def merge_windows(windows) -> list[tuple[dt.datetime, dt.datetime]]:
+    """Disjoint half-open UTC spans that cover the given (start, end, end included) windows."""
+    merged: list[list[dt.datetime]] = []
+    for start, end, included in sorted(windows, key=lambda w: w[0].replace(tzinfo=w[0].tzinfo or dt.timezone.utc)):
+        start, end = (x.replace(tzinfo=x.tzinfo or dt.timezone.utc) for x in (start, end))
+        end += dt.timedelta(microseconds=bool(included))
+        if merged and start <= merged[-1][1]:
+            merged[-1][1] = max(merged[-1][1], end)
+        elif start < end:
+            merged.append([start, end])
+    return [(start, end) for start, end in merged]
+
+
+def _scan_spans(spans: list[tuple[dt.datetime, dt.datetime]], n: int = 16) -> list[tuple[dt.datetime, dt.datetime]]:
+    """At most ``n`` spans that cover all given ones, joined where the gaps are smallest."""
+    gaps = sorted(range(1, len(spans)), key=lambda i: spans[i - 1][1] - spans[i][0])[:n - 1]
+    cuts = [0, *sorted(gaps), len(spans)]
+    return [(spans[a][0], spans[b - 1][1]) for a, b in zip(cuts, cuts[1:])]
+
+
 def orders_in_windows(spark: SparkSession, orders: DataFrame, windows=DEFAULT_EVENING_WINDOWS,
                       time_col: str = "create_date") -> DataFrame:
     """Done orders whose time (as stored, UTC) falls in any window; each order once.
 
-    The windows are a parameter list, so broadcasting them is bounded; the
-    semi join keeps an order once even when two windows hold it.
+    Windows are merged, so an order is in one at most. A few spans around them
+    filter the scan; then orders meet the windows of their own day, which
+    keeps the join an equality join for any number of windows.
     """
-    rows = [(s.replace(tzinfo=dt.timezone.utc) if s.tzinfo is None else s,
-             e.replace(tzinfo=dt.timezone.utc) if e.tzinfo is None else e, bool(inc)) for s, e, inc in windows]
-    win = spark.createDataFrame(rows, "w_start timestamp, w_end timestamp, end_inclusive boolean")
-    done = distinct_copies(orders.where(F.col("state") == "done").select("id", time_col, "amount_total"))
-    t = F.col(time_col)
-    cond = (t >= F.col("w_start")) & ((t < F.col("w_end")) | (F.col("end_inclusive") & (t == F.col("w_end"))))
-    return done.join(F.broadcast(win), cond, "left_semi")
+    spans, t = merge_windows(windows), F.col(time_col)
+    near = F.lit(False)
+    for span in _scan_spans(spans) if spans else []:
+        near = near | in_range(t, span)
+    done = distinct_copies(orders.where((F.col("state") == "done") & near).select("id", time_col, "amount_total"))
+    days = spark.createDataFrame(spans, "_start timestamp, _end timestamp").withColumn(
+        "_day", F.explode(F.sequence(F.to_date("_start"), F.to_date("_end"))))
+    inside = (F.to_date(t) == F.col("_day")) & (t >= F.col("_start")) & (t < F.col("_end"))
+    return done.join(days, inside, "left_semi")
 
 
 def evening_sales_summary(spark: SparkSession, orders: DataFrame, windows=DEFAULT_EVENING_WINDOWS) -> DataFrame:
@@ -458,3 +511,22 @@ SELECT {_LOCAL_MONTH} AS month, count(*) AS late_orders, sum(amount_total) AS la
 FROM s WHERE date_trunc('month', timezone('Europe/Paris', create_date)) > date_trunc('month', timezone('Europe/Paris', date_order))
 GROUP BY 1
 """
+
+
+def run_median_basket(spark: SparkSession, root: str) -> DataFrame:
+    return median_basket(spark, RawTables(spark, root).raw("till_orders"))
+
+
+MEDIAN_BASKET_SQL = """
+WITH s AS (SELECT DISTINCT id, CAST(date_order AT TIME ZONE 'Europe/Paris' AS DATE) AS day, amount_total
+  FROM till_orders WHERE state IN ('done', 'paid', 'invoiced')),
+m AS (SELECT 'day' AS kind, day AS period, round(median(amount_total), 3) AS m FROM s GROUP BY 2
+  UNION ALL
+  SELECT 'month', CAST(date_trunc('month', day) AS DATE), round(median(amount_total), 3) FROM s GROUP BY 2),
+n AS (SELECT *, CASE WHEN kind = 'day' THEN CAST(period - INTERVAL 364 DAY AS DATE)
+    ELSE CAST(period - INTERVAL 1 YEAR AS DATE) END AS prev_period
+  FROM m WHERE kind = 'month' OR dayofweek(period) <> 0)
+SELECT n.kind, n.period, n.m AS median_total, n.prev_period, p.m AS prev_median, n.m / nullif(p.m, 0) AS ratio,
+  CASE WHEN n.m > p.m THEN 'up' WHEN n.m < p.m THEN 'down' WHEN n.m = p.m THEN 'stable' END AS trend
+FROM n LEFT JOIN m p ON p.kind = n.kind AND p.period = n.prev_period
+"""

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import statistics
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from panier.operators.asof import as_of_join
 from panier.operators.graph import connected_components, walk_up
-from panier.operators.quantiles import mark_median_rows, median_of_marked, uniform_from_id
+from panier.operators.quantiles import group_medians, mark_median_rows, median_of_marked, uniform_from_id
 from panier.operators.ranking import number_rows, rank_with_running_totals, sequence_within
+from panier.plans import sales
 
 
 def test_rank_with_running_totals_matches_brute_force(spark):
@@ -136,3 +138,29 @@ def test_trend_closed_form_matches_polyfit():
     s_ty = (t * y).sum() - st * y.sum() / m
     assert abs(s_ty / s_tt - slope) < 1e-9
     assert abs((y.sum() - s_ty / s_tt * st) / m - intercept) < 1e-9
+
+
+def test_group_medians_with_one_very_large_group(spark):
+    rng = random.Random(11)
+    rows = [("big", rng.randrange(-500, 90_000) / 100) for _ in range(30_001)]
+    rows += [(f"g{i % 40}", rng.choice([0.0, 1.5, 2.25, None])) for i in range(300)] + [(None, 4.0), (None, 7.0), ("none", None)]
+    groups = {}
+    for key, value in rows:
+        if value is not None:
+            groups.setdefault(key, []).append(value)
+    got = {r.key: r.median for r in group_medians(spark.createDataFrame(rows, "key string, value double"), ["key"], "value").collect()}
+    assert got == {key: statistics.median(values) for key, values in groups.items()}
+
+
+def test_orders_in_very_many_windows(spark):
+    start = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    at = lambda minutes: start + dt.timedelta(minutes=minutes)
+    windows = [(at(30 * i), at(30 * i + 10), i % 2 == 0) for i in range(20_000)] + [(at(5), at(12), False), (at(-3000), at(-2900), True)]
+    times = [0, 4, 10, 11, 12, 40, 41, 29, -2900, -2901, -3001, 30 * 19_999 + 9, 30 * 20_000]
+    orders = spark.createDataFrame([(i, at(t), "done", 1.0) for i, t in enumerate(times)] + [(99, at(1), "cancel", 1.0)],
+                                   "id long, create_date timestamp, state string, amount_total double")
+    found = sales.orders_in_windows(spark, orders, windows)
+    inside = {i for i, t in enumerate(times) if any(s <= at(t) and (at(t) < e or included and at(t) == e) for s, e, included in windows)}
+    assert {r.id for r in found.collect()} == inside and found.count() == len(inside)
+    assert "NestedLoop" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sales.orders_in_windows(spark, orders, []).count() == 0

@@ -9,14 +9,15 @@ import pytest
 
 from oracle import assert_matches
 
-MODULES = ("pareto", "sales", "extracts", "stock", "catalog", "pricing", "members", "feed", "products", "warehouse",
-           "baskets", "trade", "valuation")
+MODULES = ("sources.files", *(f"plans.{m}" for m in (
+    "pareto", "sales", "extracts", "stock", "catalog", "pricing", "members", "feed",
+    "products", "warehouse", "baskets", "trade", "valuation")))
 
 
 def _cases():
     out = []
     for name in MODULES:
-        mod = importlib.import_module(f"panier.plans.{name}")
+        mod = importlib.import_module(f"panier.{name}")
         for attr in sorted(dir(mod)):
             if attr.startswith("run_") and hasattr(mod, attr[4:].upper() + "_SQL"):
                 out.append((name, attr[4:]))
@@ -44,7 +45,7 @@ def _dirs():
 def test_query_matches_reference_sql(spark, module, query, folder):
     if folder is None:
         pytest.skip("TEST_DATA_DIR is not set")
-    mod = importlib.import_module(f"panier.plans.{module}")
+    mod = importlib.import_module(f"panier.{module}")
     df = getattr(mod, f"run_{query}")(spark, folder)
     assert_matches(df, folder, getattr(mod, query.upper() + "_SQL"))
 

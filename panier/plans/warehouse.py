@@ -12,14 +12,16 @@ from __future__ import annotations
 import datetime as dt
 import os
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from panier.functions.periods import SHOP_TZ, add_months, as_date, as_month, local_month
 from panier.plans.sales import HISTORY_FIRST_DAY, HISTORY_LAST_DAY
-from panier.session import scratch_dir
+from panier.session import materialize, scratch_dir
 from panier.sources import extracts as ex
+from panier.sources.files import EXACT_TEXT
 from panier.sources.raw import REPEATED_EXTRACTS, SCHEMAS, RawTables, distinct_copies
 
 DIMENSIONS = ("product", "product_category", "product_coefficient", "account_tax", "partner",
@@ -269,15 +271,28 @@ def read_sql_file(path: str) -> str:
     return text
 
 
-def sql_report(spark: SparkSession, sql_text: str, output_path: str | None = None,
-               args: dict | None = None) -> DataFrame:
-    """Run a user's SQL over the registered views; optionally export it as CSV and return it."""
+@dataclass
+class SqlReport:
+    """Result of a user's SQL: all rows, how many were exported, and the first few in the query's order."""
+
+    rows: DataFrame
+    row_count: int
+    preview: DataFrame
+
+
+def sql_report(spark: SparkSession, sql_text: str, output_path: str, args: dict | None = None,
+               preview_rows: int = 20) -> SqlReport:
+    """Run a user's SQL over the registered views and export it as CSV.
+
+    The query runs once: its result is kept in the shared checkpoint folder,
+    rows are counted while they are written, and the preview reads the first partitions only.
+    """
     if not sql_text.strip():
         raise ValueError("the SQL text is empty")
-    df = spark.sql(sql_text, args=args or None)
-    if output_path:
-        df.write.mode("overwrite").option("header", True).csv(output_path)
-    return df
+    rows, written = materialize(spark.sql(sql_text, args=args or None)), Observation()
+    rows.observe(written, F.count(F.lit(1)).alias("n")).write.mode("overwrite").options(
+        **EXACT_TEXT).option("header", True).csv(output_path)
+    return SqlReport(rows, written.get["n"], rows.limit(preview_rows))
 
 
 REPORTS_DIR = os.path.join(os.path.dirname(__file__), "reports")
@@ -295,20 +310,18 @@ def schema_catalog(t: RawTables, skip_prefixes: Sequence[str] = ("_",)) -> DataF
     out = None
     for model in SCHEMAS:
         df = t.raw(model)
-        fields = [f for f in df.schema.fields if not any(f.name.startswith(p) for p in skip_prefixes)]
-        stats = df.agg(F.count(F.lit(1)).alias("_rows"), *[F.count(F.col(f.name)).alias(f.name) for f in fields])
-        for f in fields:
-            kind = f.dataType.simpleString()
-            if kind.startswith("struct<id"):
-                kind = "many2one"
-            elif kind.startswith("array<bigint"):
-                kind = "many2many"
-            rel = relation_of.get((model, f.name))
-            row = stats.select(
+        entries = []
+        for f in df.schema.fields:
+            if any(f.name.startswith(p) for p in skip_prefixes):
+                continue
+            kind = {"struct": "many2one", "array": "many2many"}.get(f.dataType.typeName(), f.dataType.simpleString())
+            filled = F.count(F.col(f.name))
+            entries.append(F.struct(
                 F.lit(model).alias("model"), F.lit(f.name).alias("field"), F.lit(kind).alias("ttype"),
-                F.lit(rel).cast("string").alias("relation"),
-                (F.col(f.name) == F.col("_rows")).alias("required"), F.col(f.name).alias("filled"))
-            out = row if out is None else out.unionByName(row)
+                F.lit(relation_of.get((model, f.name))).cast("string").alias("relation"),
+                (filled == F.count(F.lit(1))).alias("required"), filled.alias("filled")))
+        fields = df.agg(F.array(*entries).alias("fields")).select(F.inline("fields"))
+        out = fields if out is None else out.unionByName(fields)
     attrs = F.filter(F.array(
         F.struct(F.lit("required").alias("name"), F.col("required").cast("string").alias("value")),
         F.struct(F.lit("relation").alias("name"), F.col("relation").alias("value")),
@@ -365,7 +378,8 @@ def run_sql_report(spark: SparkSession, root: str) -> DataFrame:
     t = RawTables(spark, root)
     register_warehouse_views(spark, t, HISTORY_FIRST_DAY, HISTORY_LAST_DAY)
     text = read_sql_file(os.path.join(REPORTS_DIR, "category_month_revenue.sql"))
-    return sql_report(spark, text, scratch_dir(spark, "sql_report"))
+    report = sql_report(spark, text, scratch_dir(spark, "sql_report"))
+    return report.rows.withColumn("row_count", F.lit(report.row_count))
 
 
 PRIMARY_KEY_AUDIT_SQL = "\nUNION ALL\n".join(

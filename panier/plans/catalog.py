@@ -51,16 +51,15 @@ def category_and_descendants(categories: DataFrame, name: str) -> DataFrame:
 
 def _sales_lines(orders: DataFrame, lines: DataFrame, bounds=None) -> DataFrame:
     """Lines of counted orders through the orders' line lists (each order and line once)."""
-    sel = counted_orders(orders, bounds).select("id", "date_order", "lines")
-    return listed_lines(sel, lines.select("id", "product_id", "qty", "price_unit", "discount", "price_subtotal",
-                                          "price_subtotal_incl"))
+    sel = counted_orders(orders, bounds, columns=("id", "date_order", "lines"))
+    return listed_lines(sel, lines.select("id", F.col("product_id.id").alias("product_id"), "price_subtotal_incl"))
 
 
 def category_revenue_rollup(orders: DataFrame, lines: DataFrame, catalog: DataFrame, categories: DataFrame,
                             first_day, last_day, tz: str = SHOP_TZ) -> DataFrame:
     """Revenue of every category including all its descendants."""
     sold = _sales_lines(orders, lines, local_day_bounds(first_day, last_day, tz))
-    per_product = sold.groupBy(F.col("product_id.id").alias("product_id")).agg(
+    per_product = sold.groupBy("product_id").agg(
         F.sum("price_subtotal_incl").alias("revenue"))
     prod_cat = catalog.select(F.col("id").alias("product_id"), F.col("categ_id.id").alias("id"))
     per_cat_product = per_product.join(prod_cat, "product_id")
@@ -99,6 +98,12 @@ def bulk_goods_names(catalog: DataFrame) -> DataFrame:
 
 # --- bulk corrections ----------------------------------------------------------------------------
 
+def _reference(catalog: DataFrame, column: str, target: int) -> F.Column:
+    """Reference to record ``target``, with the label that the catalogue has for it elsewhere (NULL if none)."""
+    label = catalog.where(F.col(column).getField("id") == target).agg(F.min(F.col(column).getField("name"))).first()[0]
+    return F.struct(F.lit(int(target)).cast("long").alias("id"), F.lit(label).cast("string").alias("name"))
+
+
 def set_print_category(catalog: DataFrame, category_ids: DataFrame, print_category: int,
                        output_path: str | None = None) -> DataFrame:
     """Give products of the listed categories the print category; change set and corrected table.
@@ -106,14 +111,12 @@ def set_print_category(catalog: DataFrame, category_ids: DataFrame, print_catego
     ``category_ids`` is a DataFrame with a ``category_id`` column (a semi join,
     so the list never passes through the driver).
     """
-    flagged = catalog.join(category_ids.select(F.col("category_id").alias("_c")),
+    flagged = catalog.join(category_ids.select(F.col("category_id").alias("_c")).distinct(),
                            F.col("categ_id.id") == F.col("_c"), "left").withColumn("_in", F.col("_c").isNotNull())
     target = F.lit(int(print_category)).cast("long")
     differs = ~F.col("print_category_id.id").eqNullSafe(target)
     if output_path:
-        new_ref = F.struct(target.alias("id"),
-                           F.when(F.col("print_category_id.id") == target, F.col("print_category_id.name"))
-                           .alias("name"))
+        new_ref = _reference(catalog, "print_category_id", print_category)
         corrected = flagged.withColumn(
             "print_category_id", F.when(F.col("_in") & differs, new_ref).otherwise(F.col("print_category_id")))
         corrected.drop("_c", "_in").write.mode("overwrite").parquet(output_path)
@@ -153,7 +156,7 @@ def revert_fiscal_class(catalog: DataFrame, audit: DataFrame, author_id: int, st
     target = F.lit(int(fiscal_class)).cast("long")
     differs = ~F.col("fiscal_classification_id.id").eqNullSafe(target)
     if output_path:
-        new_ref = F.struct(target.alias("id"), F.when(~differs, F.col("fiscal_classification_id.name")).alias("name"))
+        new_ref = _reference(catalog, "fiscal_classification_id", fiscal_class)
         (flagged.withColumn("fiscal_classification_id",
                             F.when(F.col("_in") & differs, new_ref).otherwise(F.col("fiscal_classification_id")))
          .drop("_t", "_in").write.mode("overwrite").parquet(output_path))

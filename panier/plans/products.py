@@ -22,15 +22,14 @@ from panier.plans.stock import product_losses
 from panier.sources.extracts import counted_orders, listed_lines, product_extract
 from panier.sources.raw import RawTables, distinct_copies
 
-LINE_COLS = ("id", "product_id", "qty", "price_unit", "discount", "price_subtotal", "price_subtotal_incl")
+AMOUNTS = ("qty", "price_unit", "discount", "price_subtotal", "price_subtotal_incl")
 
 
 def sales_lines(orders: DataFrame, lines: DataFrame, bounds=None, tz: str = SHOP_TZ) -> DataFrame:
     """Sales lines with product id, local day and local month of the order."""
-    sel = counted_orders(orders, bounds).select("id", "date_order", "lines")
-    joined = listed_lines(sel, lines.select(*LINE_COLS))
-    return joined.select("pos_order_id", F.col("id").alias("line_id"), F.col("product_id.id").alias("product_id"),
-                         "qty", "price_unit", "discount", "price_subtotal", "price_subtotal_incl", "date_order",
+    sel = counted_orders(orders, bounds, columns=("id", "date_order", "lines"))
+    joined = listed_lines(sel, lines.select("id", F.col("product_id.id").alias("product_id"), *AMOUNTS))
+    return joined.select("pos_order_id", F.col("id").alias("line_id"), "product_id", *AMOUNTS, "date_order",
                          local_date(F.col("date_order"), tz).alias("day"),
                          local_month(F.col("date_order"), tz).alias("month"))
 
@@ -140,7 +139,7 @@ def refund_summary(orders: DataFrame, lines: DataFrame, tz: str = SHOP_TZ) -> Da
 
 def basket_size_distribution(orders: DataFrame, lines: DataFrame, tz: str = SHOP_TZ) -> DataFrame:
     """Counted orders by number of distinct products in the basket, per month."""
-    sel = counted_orders(orders).select("id", "date_order", "amount_total", "lines")
+    sel = counted_orders(orders, columns=("id", "date_order", "amount_total", "lines"))
     pairs = sel.select("id", "date_order", "amount_total", F.explode_outer(F.array_distinct("lines")).alias("line_id"))
     found = distinct_copies(lines.select(F.col("id").alias("line_id"), F.col("product_id.id").alias("product_id")),
                             "line_id")
@@ -234,7 +233,7 @@ def daily_revenue_forecast(spark: SparkSession, orders: DataFrame, horizon_days:
     from pyspark.ml.feature import OneHotEncoder, VectorAssembler
     from pyspark.ml.regression import LinearRegression
 
-    sales = counted_orders(orders).select("date_order", "amount_total")
+    sales = counted_orders(orders, columns=("id", "date_order", "amount_total"))
     daily = sales.groupBy(local_date(F.col("date_order"), tz).alias("day")).agg(F.sum("amount_total").alias("revenue"))
     span = daily.agg(F.min("day").alias("first"), F.max("day").alias("last"))
     days = span.select(F.explode(F.sequence(F.col("first"), F.date_add(F.col("last"), horizon_days))).alias("day"),

@@ -65,7 +65,7 @@ def month_end_stock_value(moves: DataFrame, costs: DataFrame, last_month, compan
 def sales_at_cost(orders: DataFrame, lines: DataFrame, costs: DataFrame, company: int = COMPANY) -> DataFrame:
     """Counted till lines with ``cost``, the unit cost in force at the order's time; NULL where none was known yet."""
     sold = listed_lines(
-        counted_orders(orders.select("id", "date_order", "state", "lines")).drop("state"),
+        counted_orders(orders, columns=("id", "date_order", "lines")),
         lines.select("id", ref_id("product_id").alias("product_id"), "qty", "price_subtotal"))
     history = costs.where(F.col("company_id.id") == company).select(
         "id", "datetime", ref_id("product_id").alias("product_id"), "cost")

@@ -180,16 +180,17 @@ def foreign_key_audit(t: RawTables, relations=RELATIONS) -> DataFrame:
     """
     refs = None
     for child, column, parent, is_list in relations:
-        rows = t.clean(child) if child in REPEATED_EXTRACTS else t.raw(child)
         if is_list:
             ref = F.explode(F.array_distinct(F.col(column).cast("array<long>")))
         else:
             ref = F.col(f"{column}.id").cast("long")
-        r = rows.select(F.lit(f"{child}.{column}").alias("relation"), F.lit(parent).alias("parent"),
-                        ref.alias("ref"), F.col("id").alias("child_id"))
+        found = t.raw(child).select("id", ref.alias("ref"))
+        if child in REPEATED_EXTRACTS:
+            found = found.distinct()
+        r = found.select(F.lit(f"{child}.{column}").alias("relation"), F.lit(parent).alias("parent"), "ref")
         refs = r if refs is None else refs.unionByName(r)
     per_ref = (refs.where(F.col("ref").isNotNull()).groupBy("relation", "parent", "ref")
-               .agg(F.count_distinct("child_id").alias("child_rows")))
+               .agg(F.count(F.lit(1)).alias("child_rows")))
     parents = None
     for parent in sorted({r[2] for r in relations}):
         p = t.raw(parent).select(F.lit(parent).alias("parent"), F.col("id").cast("long").alias("ref"))

@@ -31,12 +31,15 @@ def ref_label(name: str) -> F.Column:
 
 # --- till sales --------------------------------------------------------------------------------
 
-def counted_orders(orders: DataFrame, bounds=None, time_col: str = "date_order") -> DataFrame:
-    """Orders in a counted state, optionally within a UTC range, each id once."""
+def counted_orders(orders: DataFrame, bounds=None, time_col: str = "date_order", columns=None) -> DataFrame:
+    """Orders in a counted state, optionally within a UTC range, each id once.
+
+    Only ``columns`` (all by default) are read and compared to tell copies.
+    """
     cond = F.col("state").isin(*COUNTED_STATES)
     if bounds is not None:
         cond = cond & in_range(F.col(time_col), bounds)
-    return distinct_copies(orders.where(cond))
+    return distinct_copies(orders.where(cond).select(*(columns or orders.columns)))
 
 
 def listed_lines(orders: DataFrame, lines: DataFrame, order_cols=("date_order",)) -> DataFrame:
@@ -44,12 +47,15 @@ def listed_lines(orders: DataFrame, lines: DataFrame, order_cols=("date_order",)
 
     The id lists are exploded into (order, line) pairs and joined to the lines
     on the line id, which is the key both sides are shuffled on; a line that no
-    order lists is dropped. Lines are deduplicated on their id before the join.
+    order lists is dropped. Copies of a line meet in the join, so only lines of
+    the given orders are deduplicated, where they already are. Pass only
+    the line columns that are needed.
     """
     pairs = orders.select(
         F.col("id").alias("pos_order_id"), *order_cols,
         F.explode(F.array_distinct("lines")).alias("line_id"))
-    return pairs.join(distinct_copies(lines, keyed=True), pairs.line_id == F.col("id"), "inner").drop("line_id")
+    joined = pairs.join(lines, pairs.line_id == F.col("id"), "inner").drop("line_id")
+    return distinct_copies(joined, "pos_order_id", "id")
 
 
 def till_order_extract(orders: DataFrame, first_day, last_day=None, tz: str = SHOP_TZ) -> DataFrame:
@@ -65,11 +71,12 @@ def till_order_extract(orders: DataFrame, first_day, last_day=None, tz: str = SH
 def till_line_extract(orders: DataFrame, lines: DataFrame, first_day, last_day=None,
                       tz: str = SHOP_TZ) -> DataFrame:
     """Lines of the extracted orders, with order id, order time and product name copied down."""
-    sel = counted_orders(orders, local_day_bounds(first_day, last_day, tz))
-    joined = listed_lines(sel, lines)
+    sel = counted_orders(orders, local_day_bounds(first_day, last_day, tz), columns=("id", "date_order", "lines"))
+    joined = listed_lines(sel, lines.select(
+        "id", ref_id("product_id").alias("product_id"), ref_label("product_id").alias("product_name"), "qty",
+        "price_unit", "discount", "price_subtotal", "price_subtotal_incl"))
     return joined.select(
-        "id", "pos_order_id", "date_order",
-        ref_id("product_id").alias("product_id"), ref_label("product_id").alias("product_name"),
+        "id", "pos_order_id", "date_order", "product_id", "product_name",
         "qty", "price_unit", F.coalesce("discount", F.lit(0.0)).alias("discount"),
         "price_subtotal", "price_subtotal_incl")
 

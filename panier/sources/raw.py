@@ -114,18 +114,17 @@ _FIXED_WIDTH = ("boolean", "tinyint", "smallint", "int", "bigint", "float", "dou
                 "timestamp_ntz")
 
 
-def distinct_copies(df: DataFrame, key: str = "id", keyed: bool = False) -> DataFrame:
-    """Keep one row per key of an extract whose equal keys are verbatim copies.
+def distinct_copies(df: DataFrame, *key: str) -> DataFrame:
+    """Keep one row per key (``id`` by default) of an extract whose equal keys are verbatim copies.
 
-    When every column is fixed-width (or ``keyed`` is set) the rows are
-    deduplicated on the key: a hash aggregate on one column whose output is
-    partitioned by the key, which a following join on that key reuses. Rows
-    with text, lists or references are deduplicated as whole rows instead: as
+    When every column is fixed-width the rows are deduplicated on the key: a
+    hash aggregate on it whose output is partitioned by the key, which a
+    following join on that key reuses. Rows with text, lists or references are deduplicated as whole rows instead: as
     copies are identical this keeps the same rows, and it stays a hash
     aggregate where a key-only deduplication would have to sort.
     """
-    if keyed or all(f.dataType.simpleString() in _FIXED_WIDTH for f in df.schema.fields):
-        return df.dropDuplicates([key])
+    if all(f.dataType.simpleString() in _FIXED_WIDTH for f in df.schema.fields):
+        return df.dropDuplicates(list(key or ("id",)))
     return df.distinct()
 
 

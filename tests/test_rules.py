@@ -8,7 +8,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from panier.plans import feed, products, sales, warehouse
+from panier.plans import catalog, feed, pricing, products, sales, warehouse
 from panier.sources.raw import schema_of
 
 UTC = dt.timezone.utc
@@ -146,3 +146,42 @@ def test_reports_keep_text_as_it_is(spark, tmp_path):
     rows = [(1, "  padded "), (2, 'with "quotes", and commas'), (3, "two\nlines"), (4, None)]
     export_report(spark.createDataFrame(rows, "id int, name string"), str(tmp_path / "r"), {"id": "Id", "name": "Name"})
     assert sorted(map(tuple, read_delimited(spark, str(tmp_path / "r"), "id int, name string").collect())) == rows
+
+
+def test_corrected_catalogues_keep_their_labels(spark, tmp_path):
+    at = lambda day: dt.datetime(2025, 1, day, tzinfo=dt.timezone.utc)
+    schema = "id long, name string, categ_id struct<id:long,name:string>, print_category_id struct<id:long,name:string>, " \
+             "fiscal_classification_id struct<id:long,name:string>"
+    products = spark.createDataFrame([(1, "a", (5, "Fruit"), (1, "Bulk"), (1, "5.5 %")), (2, "b", (5, "Fruit"), None, (2, "20 %")),
+                                      (3, "c", (6, "Other"), None, None), (4, "d", (5, "Fruit"), (2, "Fresh"), (2, "20 %"))], schema)
+    messages = [(9, 2, at(1)), (9, 2, at(3)), (9, 4, at(10)), (8, 4, at(2)), (9, 1, at(2)), (9, 3, at(9))]  # made up for the test
+    audit = spark.createDataFrame(messages, "author_id long, res_id long, date timestamp")
+    changed = catalog.revert_fiscal_class(products, audit, 9, at(1), at(10), 1, str(tmp_path / "fiscal"))
+    assert {r.id for r in changed.collect()} == {2, 3}
+    fixed = {r.id: r.fiscal_classification_id for r in spark.read.parquet(str(tmp_path / "fiscal")).collect()}
+    assert {i: tuple(c) for i, c in fixed.items()} == {1: (1, "5.5 %"), 2: (1, "5.5 %"), 3: (1, "5.5 %"), 4: (2, "20 %")}
+
+    listed = spark.createDataFrame([(5,), (5,)], "category_id long")
+    changed = catalog.set_print_category(products, listed, 2, str(tmp_path / "print"))
+    assert {r.id for r in changed.collect()} == {1, 2}
+    fixed = [(r.id, r.print_category_id and tuple(r.print_category_id)) for r in spark.read.parquet(str(tmp_path / "print")).collect()]
+    assert sorted(fixed) == [(1, (2, "Fresh")), (2, (2, "Fresh")), (3, None), (4, (2, "Fresh"))]
+
+
+def test_a_cost_without_value_is_passed_over_and_zero_costs_of_listed_products_go(spark):
+    at = lambda day: dt.datetime(2025, 1, day, tzinfo=dt.timezone.utc)
+    costs = spark.createDataFrame([(1, at(1), 1, 7, 2.0), (2, at(2), 1, 7, None), (3, at(3), 1, 7, 0.0), (4, at(3), 1, 8, 0.0)],
+                                  "id long, datetime timestamp, company_id long, product_id long, cost double")
+    probes = spark.createDataFrame([(1, 1, 7, at(2)), (2, 1, 7, at(4)), (3, 2, 7, at(4))], "n long, company_id long, product_id long, at timestamp")
+    assert {r.n: r.cost for r in pricing.cost_as_of(probes, costs).collect()} == {1: 2.0, 2: 0.0, 3: 0.0}
+    left = pricing.purge_zero_costs(costs, spark.createDataFrame([(7,), (7,), (9,)], "product_id long"))
+    assert sorted(r.id for r in left.collect()) == [1, 2, 4]
+
+
+def test_equal_sums_are_stable_however_they_were_added_up(spark):
+    order = lambda i, day, total: (i, dt.datetime(2025, 3, day, 9, tzinfo=dt.timezone.utc), dt.datetime(2025, 3, day, tzinfo=dt.timezone.utc),
+                                   None, "done", total)
+    rows = [order(1, 31, 0.1), order(2, 31, 0.2), (3, dt.datetime(2024, 4, 1, 9, tzinfo=dt.timezone.utc), dt.datetime(2024, 4, 1, tzinfo=dt.timezone.utc), None, "done", 0.3)]
+    orders = spark.createDataFrame(rows, "id long, date_order timestamp, create_date timestamp, partner_id struct<id:long,name:string>, state string, amount_total double")
+    row = sales.daily_sales_yoy(spark, orders, "2025-03-31", "2025-03-31").first()
+    assert row.revenue_trend == "stable" and row.basket_trend == "down"

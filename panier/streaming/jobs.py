@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from panier.functions.periods import SHOP_TZ, local_date, local_month
-from panier.plans.feed import EXPORT_TIME, feed_lines, filtered_lines, scale_feed_external_records, \
-    scale_feed_records, write_feed_files
+from panier.plans.feed import EXPORT_TIME, feed_lines, render_external_records, render_records, unsent_changes, \
+    write_feed_files
 from panier.plans.sales import kpi_aggs, with_basket
 from panier.plans.stock import KEY, done_legs
+from panier.session import materialize
 from panier.sources import extracts as ex
 from panier.sources.extracts import COUNTED_STATES
 from panier.sources.raw import distinct_copies, schema_of
@@ -112,23 +113,25 @@ def stock_balance_stream(spark: SparkSession, source_dir: str, state_dir: str,
                          max_files: int | None = None) -> StreamingQuery:
     """Maintain balances per (product, location, lot) from arriving move-line files.
 
-    The running sums live in the streaming state store (checkpointed), so a
-    restart resumes them; each batch replaces the balance table with the
-    complete current balances, which a replayed batch rewrites identically.
+    A line counts once, when it first arrives as done: its id is remembered in
+    the streaming state, so repeated rows and deliveries change nothing. Each
+    batch only writes what it changes, under its batch id, which a
+    replayed batch replaces; balances are the sum of these changes.
     """
-    legs = done_legs(read_stream(spark, source_dir, "stock_move_lines", max_files))
-    balances = legs.groupBy(*KEY).agg(F.sum("signed_qty").alias("quantity"), F.count(F.lit(1)).alias("moves"))
-    table = os.path.join(state_dir, "balances")
+    done = read_stream(spark, source_dir, "stock_move_lines", max_files).where(F.col("state") == "done")
+    changes = os.path.join(state_dir, "changes")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table)
+        net = done_legs(batch).groupBy(*KEY).agg(F.sum("signed_qty").alias("quantity"), F.count(F.lit(1)).alias("moves"))
+        net.write.mode("overwrite").parquet(os.path.join(changes, f"batch_id={batch_id}"))
 
-    return _run(balances.writeStream.outputMode("complete").foreachBatch(handle).trigger(availableNow=True)
+    return _run(done.dropDuplicates(["id"]).writeStream.foreachBatch(handle).trigger(availableNow=True)
                 .option("checkpointLocation", os.path.join(state_dir, "checkpoint")).start())
 
 
 def read_latest_balances(spark: SparkSession, state_dir: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(state_dir, "balances")).select(*KEY, "quantity", "moves")
+    return spark.read.parquet(os.path.join(state_dir, "changes")).groupBy(*KEY).agg(
+        F.sum("quantity").alias("quantity"), F.sum("moves").alias("moves"))
 
 
 # --- scale feed ----------------------------------------------------------------------------------
@@ -139,16 +142,16 @@ def scale_feed_stream(spark: SparkSession, source_dir: str, state_dir: str, layo
     """Export the unsent change-log rows that arrive, each id exactly once across restarts.
 
     Per batch: rows already sent on arrival are skipped, ids exported by an
-    earlier batch are skipped, the rest is rendered like the batch export and
-    appended to each system's files under the batch id, and the exported ids
-    are recorded under the same batch id (the record of what is sent).
+    earlier batch are skipped, and the rest is rendered like the batch export.
+    The files and the exported ids (the record of what is sent) lie under the
+    batch id, and a replayed batch replaces both as a whole.
     """
     exported_dir = os.path.join(state_dir, "exported")
     files_dir = os.path.join(state_dir, "files")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark_ = batch.sparkSession
-        fresh = batch.where(~F.col("sent"))
+        fresh = unsent_changes(batch)
         try:
             earlier = (spark_.read.parquet(exported_dir).where(F.col("batch_id") != batch_id)
                        .select(F.col("log_id").alias("id")))
@@ -156,11 +159,10 @@ def scale_feed_stream(spark: SparkSession, source_dir: str, state_dir: str, layo
         except Exception as err:
             if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
                 raise
-        records = scale_feed_records(fresh, layout, catalog)
-        externals = scale_feed_external_records(fresh, layout, catalog)
-        lines = filtered_lines(feed_lines(records, externals, layout, at))
-        write_feed_files(lines.withColumn("file_name", F.concat("file_name", F.lit(f"/batch-{batch_id:08d}"))),
-                         files_dir)
+        fresh = materialize(fresh)
+        records = render_records(fresh, layout, catalog)
+        externals = render_external_records(fresh, layout, catalog)
+        write_feed_files(feed_lines(records, externals, layout, at), os.path.join(files_dir, f"batch={batch_id:08d}"))
         (records.select("log_id", "scale_system_id", "record", F.lit(at).alias("sent_at"))
          .write.mode("overwrite").parquet(os.path.join(exported_dir, f"batch_id={batch_id}")))
 
@@ -205,16 +207,18 @@ def warehouse_ingest_streams(spark: SparkSession, orders_dir: str, lines_dir: st
             if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
                 raise
             lines = spark_.createDataFrame([], schema_of("till_lines"))
-        counted = ex.counted_orders(orders).withColumn("month", local_month(F.col("date_order"), tz))
+        counted = ex.counted_orders(orders, columns=schema_of("till_orders").names).withColumn("month", local_month(F.col("date_order"), tz))
         counted = counted.where(F.col("month").isin(*months))
         pos_order = counted.select(
             "id", "date_order", F.col("partner_id.id").alias("partner_id"),
             F.col("partner_id.name").alias("partner_name"), "state", "amount_total", "amount_tax", "amount_paid",
             "amount_return", F.size("lines").cast("int").alias("line_count"), "month")
-        detail = ex.listed_lines(counted.select("id", "date_order", "lines", "month"), lines, ("date_order", "month"))
+        slim = lines.select(
+            "id", F.col("product_id.id").alias("product_id"), F.col("product_id.name").alias("product_name"), "qty",
+            "price_unit", "discount", "price_subtotal", "price_subtotal_incl")
+        detail = ex.listed_lines(counted.select("id", "date_order", "lines", "month"), slim, ("date_order", "month"))
         pos_order_detail = detail.select(
-            "id", "pos_order_id", "date_order", F.col("product_id.id").alias("product_id"),
-            F.col("product_id.name").alias("product_name"), "qty", "price_unit",
+            "id", "pos_order_id", "date_order", "product_id", "product_name", "qty", "price_unit",
             F.coalesce("discount", F.lit(0.0)).alias("discount"), "price_subtotal", "price_subtotal_incl", "month")
         for name, df in (("pos_order", pos_order), ("pos_order_detail", pos_order_detail)):
             (df.hint("rebalance", "month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

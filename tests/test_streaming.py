@@ -42,8 +42,11 @@ def test_stock_stream_resumes_state_after_restart(spark):
         return (i, (i, "m"), t, t, t, (1, "p"), (10, "WH/Stock"), (20, "Client"),
                 None if lot is None else (lot, "l"), None, qty, qty, 0.0, 1.0, status)
 
-    for delivery in ([line(1, 2.0), line(2, 3.0, lot=5)], [line(3, 1.0), line(4, 9.0, status="cancel")]):
+    # Line 2 comes again, and line 4 is done only when it comes again.
+    first, second = [line(1, 2.0), line(2, 3.0, lot=5)], [line(2, 3.0, lot=5), line(3, 1.0), line(4, 9.0, status="assigned")]
+    for delivery in (first, second, [line(4, 9.0, lot=6), line(4, 9.0, lot=6)], first):
         spark.createDataFrame(delivery, schema_of("stock_move_lines")).write.mode("append").parquet(src)
         jobs.stock_balance_stream(spark, src, state)
     got = {(r.location_id, r.lot_id): (r.quantity, r.moves) for r in jobs.read_latest_balances(spark, state).collect()}
-    assert got == {(10, None): (-3.0, 2), (20, None): (3.0, 2), (10, 5): (-3.0, 1), (20, 5): (3.0, 1)}
+    assert got == {(10, None): (-3.0, 2), (20, None): (3.0, 2), (10, 5): (-3.0, 1), (20, 5): (3.0, 1),
+                   (10, 6): (-9.0, 1), (20, 6): (9.0, 1)}

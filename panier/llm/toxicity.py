@@ -134,26 +134,56 @@ def _vectors(words: list[bytes]) -> np.ndarray:
 
 def _project(words: list[bytes], table: np.ndarray) -> np.ndarray:
     """Words in the space whose axes are the columns of ``table`` (a row for each subsequence)."""
-    parts = []
+    out = np.empty((len(words), table.shape[1]), dtype=np.float32)
     for i in range(0, len(words), 250):
         listed = _listed(words[i:i + 250])
         total = np.zeros((len(listed.codes), table.shape[1]), dtype=np.float32)
         for at, code, weight in _subsequences(listed):
             total[at] += np.float32(weight) * table[code]
-        parts.append(np.add.reduceat(total[:-1], listed.starts) / _norms(listed)[:, None].astype(np.float32))
-    return np.vstack(parts)
+        out[i:i + 250] = np.add.reduceat(total[:-1], listed.starts) / _norms(listed)[:, None].astype(np.float32)
+    return out
+
+
+def _landmark_space(words: list[bytes], block: int = 200) -> np.ndarray:
+    """Nyström coordinates of each subsequence in the space that the landmark words span.
+
+    Landmarks are taken in blocks: only the result is ever held as a whole.
+    """
+    blocks = range(0, len(words), block)
+    kernel = np.hstack([_project(words, np.ascontiguousarray(_vectors(words[i:i + block]).T)) for i in blocks])
+    values, axes = np.linalg.eigh(kernel.astype(np.float64))
+    good = values > 1e-3
+    scaled = (axes[:, good] / np.sqrt(values[good])).astype(np.float32)
+    table = np.zeros((_CODES, good.sum()), dtype=np.float32)
+    for i in blocks:
+        vectors = _vectors(words[i:i + block])
+        for c in range(0, _CODES, 4096):
+            table[c:c + 4096] += vectors[:, c:c + 4096].T @ scaled[i:i + block]
+    return table
+
+
+def _decisions(x: np.ndarray, w: np.ndarray) -> np.ndarray:
+    return x @ w[:-1].astype(np.float32) + w[-1]
 
 
 def _fit_svm(x: np.ndarray, y: np.ndarray, cost: np.ndarray, steps: int = 25) -> np.ndarray:
-    """Linear machine with squared hinge loss by Newton's method; the last weight is the bias."""
-    x = np.hstack([x, np.ones((len(x), 1), dtype=np.float32)])
-    w, ridge = np.zeros(x.shape[1]), np.eye(x.shape[1])
+    """Linear machine with squared hinge loss by Newton's method; the last weight is the bias.
+
+    Examples are taken in blocks, so that little is held beside them.
+    """
+    w, ridge = np.zeros(x.shape[1] + 1), np.eye(x.shape[1] + 1)
     ridge[-1, -1] = 1e-3
     active = np.ones(len(x), dtype=bool)
     for _ in range(steps):
-        a = x[active] * cost[active, None].astype(np.float32)
-        w = np.linalg.solve(ridge + (a.T @ x[active]).astype(np.float64), a.T @ y[active])
-        now = y * (x @ w) < 1
+        system, right = ridge.copy(), np.zeros(len(w))
+        for i in range(0, len(x), 2048):
+            rows = i + np.flatnonzero(active[i:i + 2048])
+            block = np.hstack([x[rows], np.ones((len(rows), 1), dtype=np.float32)])
+            weighted = block * cost[rows, None].astype(np.float32)
+            system += weighted.T @ block
+            right += weighted.T @ y[rows]
+        w = np.linalg.solve(system, right)
+        now = y * _decisions(x, w) < 1
         if (now == active).all():
             break
         active = now
@@ -238,23 +268,20 @@ def fit_toxicity(toxic: list[str | None], clean: list[str | None], share: float,
     in_texts = counts[0]
     del counts, odds, common  # all words of the sample, much more than what follows needs
     for _ in range(rounds):
-        basis = _vectors(list(marks))
-        values, axes = np.linalg.eigh((basis @ basis.T).astype(np.float64))
-        good = values > 1e-3
-        table = basis.T @ (axes[:, good] / np.sqrt(values[good])).astype(np.float32)  # Nyström: subsequences to coordinates
-        del basis
+        table = x = None  # those of the round before
+        table = _landmark_space(list(marks))
         words, y = [*positive, *negative], np.repeat([1.0, -1.0], [len(positive), len(negative)])
         x = _project(words, table)
         held = np.power([max(1, in_texts[w], gapped.get(w, 0) / 4) for w in positive], 0.75)  # a word that many toxic texts hold weighs more
         w = _fit_svm(x, y, cost * np.concatenate([held, np.ones(len(negative))]))
-        model = ToxicityModel(table @ w[:-1], float(w[-1]), 1.0, 0.0)
+        model = ToxicityModel((table @ w[:-1].astype(np.float32)).astype(np.float64), float(w[-1]), 1.0, 0.0)
         (in_toxic, toxic_words), (in_clean, clean_words) = (model.highest(b, len(t)) for b, t in zip(blocks, (toxic, clean)))
         positive |= dict.fromkeys(w for w, v in zip(toxic_words, in_toxic[in_toxic > -2]) if v > 0)
         negative |= dict.fromkeys(w for w, v in zip(clean_words, in_clean[in_clean > -2]) if v > -0.7 and w not in insults)
         for word in negative:
             positive.pop(word, None)
         # Where the machine is least sure, the space needs more landmarks.
-        margin = dict(zip(words, y * (x @ w[:-1] + w[-1])))
+        margin = dict(zip(words, y * _decisions(x, w)))
         marks |= dict.fromkeys(sorted(margin, key=lambda v: (margin[v], v))[:landmarks // 3])
     # Logistic regression of the label on the highest word score, weighted to the share of toxic texts.
     best = np.concatenate([in_toxic, in_clean])

@@ -117,6 +117,63 @@ WHERE cost <> 0 OR product_id.id NOT IN (SELECT id FROM product_catalog WHERE ac
 """
 
 
+def price_revision(catalog: DataFrame, coefficients: DataFrame, taxes: DataFrame, documents: DataFrame,
+                   lines: DataFrame) -> DataFrame:
+    """Selling price of every product on sale worked out from its latest billed purchase price, beside the current one.
+
+    Multipliers of the five coefficient slots add up before they apply, then
+    come the fixed amounts and the first tax. Archived coefficients apply too.
+    """
+    bills = documents.where((F.col("type") == "in_invoice") & F.col("state").isin("open", "paid") & F.col("date").isNotNull())
+    listed = bills.select(F.col("id").alias("bill_id"), "date", F.explode("line_ids").alias("line_id"))
+    bought = lines.where((F.col("quantity") > 0) & (F.col("price_subtotal") > 0)).select(
+        F.col("id").alias("line_id"), ref_id("product_id").alias("product_id"),
+        (F.col("price_subtotal") / F.col("quantity")).alias("purchase_price"))
+    latest = (listed.join(bought, "line_id").groupBy("product_id")
+              .agg(F.max(F.struct("date", "bill_id", "line_id", "purchase_price")).alias("bill")))
+
+    on_sale = catalog.where(F.col("active") & F.col("sale_ok")).select(
+        F.col("id").alias("product_id"), "list_price", F.try_element_at("taxes_id", F.lit(1)).alias("tax_id"),
+        F.array(*[ref_id(f"coeff{n}_id") for n in SLOTS]).alias("slots"))
+    priced = on_sale.join(latest, "product_id")
+    of_kind = lambda kind: F.sum(F.when(F.col("operation_type") == kind, F.col("value")).otherwise(0.0)).alias(kind)
+    applied = (priced.select("product_id", F.explode("slots").alias("coefficient"))
+               .join(coefficients.select(F.col("id").alias("coefficient"), "operation_type", "value"), "coefficient")
+               .groupBy("product_id").agg(of_kind("multiplier"), of_kind("fixed")))
+    rates = taxes.select(F.col("id").alias("tax_id"), (F.col("amount") / 100).alias("rate"))
+    known = lambda c: F.coalesce(c, F.lit(0.0))
+    net = F.col("bill.purchase_price") * (1 + known("multiplier")) + known("fixed")
+    return priced.join(applied, "product_id", "left").join(rates, "tax_id", "left").select(
+        "product_id", "bill.bill_id", "bill.purchase_price", net.alias("net_price"),
+        (net * (1 + known("rate"))).alias("new_price"), "list_price").withColumn(
+        "ratio", F.try_divide("new_price", F.nullif("list_price", F.lit(0.0))))
+
+
+def run_price_revision(spark: SparkSession, root: str) -> DataFrame:
+    t = RawTables(spark, root)
+    return price_revision(*[t.raw(name) for name in (
+        "product_catalog", "price_coefficients", "tax_rates", "trade_documents", "trade_lines")])
+
+
+PRICE_REVISION_SQL = """
+WITH b AS (SELECT d.id AS bill_id, l.product_id.id AS product_id, l.price_subtotal / l.quantity AS purchase_price
+  FROM (SELECT id, date, unnest(line_ids) AS line_id FROM trade_documents
+    WHERE type = 'in_invoice' AND state IN ('open', 'paid') AND date IS NOT NULL) d
+  JOIN trade_lines l ON l.id = d.line_id WHERE l.quantity > 0 AND l.price_subtotal > 0
+  QUALIFY row_number() OVER (PARTITION BY l.product_id.id ORDER BY d.date DESC, d.id DESC, l.id DESC) = 1),
+s AS (SELECT id, unnest([coeff1_id.id, coeff2_id.id, coeff3_id.id, coeff4_id.id, coeff5_id.id]) AS c FROM product_catalog),
+k AS (SELECT s.id, sum(CASE WHEN c.operation_type = 'multiplier' THEN c.value ELSE 0 END) AS m,
+    sum(CASE WHEN c.operation_type = 'fixed' THEN c.value ELSE 0 END) AS f
+  FROM s JOIN price_coefficients c ON c.id = s.c GROUP BY 1),
+n AS (SELECT p.id AS product_id, b.bill_id, b.purchase_price, b.purchase_price * (1 + coalesce(k.m, 0)) + coalesce(k.f, 0) AS net_price,
+    coalesce(t.amount, 0) / 100 AS rate, p.list_price
+  FROM product_catalog p JOIN b ON b.product_id = p.id LEFT JOIN k ON k.id = p.id LEFT JOIN tax_rates t ON t.id = p.taxes_id[1]
+  WHERE p.active AND p.sale_ok)
+SELECT product_id, bill_id, purchase_price, net_price, net_price * (1 + rate) AS new_price, list_price,
+  net_price * (1 + rate) / nullif(list_price, 0) AS ratio FROM n
+"""
+
+
 def run_price_coefficient_sheet(spark: SparkSession, root: str) -> DataFrame:
     t = RawTables(spark, root)
     return price_coefficient_sheet(t.raw("product_catalog"), t.raw("product_categories"), t.raw("tax_rates"),

@@ -137,6 +137,61 @@ def refund_summary(orders: DataFrame, lines: DataFrame, tz: str = SHOP_TZ) -> Da
         "refund_rate", F.try_divide(F.col("refund_qty"), F.nullif(F.col("sold_qty"), F.lit(0.0))))
 
 
+def revenue_change_breakdown(orders: DataFrame, lines: DataFrame, catalog: DataFrame, first_month, last_month,
+                             tz: str = SHOP_TZ) -> DataFrame:
+    """Each category's revenue per month beside the year before, with what changed it.
+
+    For products sold in both years, prices and quantities share the change;
+    products sold in one year only are new or lost revenue. The four effects
+    add up to the change. Every sale counts once as this year's and once as the year
+    before's, so both years meet in one aggregation without a join.
+    """
+    first, last = as_month(first_month), as_month(last_month)
+    sold = sales_lines(orders, lines.where(F.col("qty") > 0), local_month_bounds(add_months(first, -12), last, tz), tz)
+    zero = F.lit(0.0)
+    sides = F.inline(F.array(
+        F.struct(F.col("month").alias("m"), F.col("qty").alias("q"), F.col("price_subtotal_incl").alias("r"),
+                 zero.alias("q0"), zero.alias("r0")),
+        F.struct(F.add_months("month", 12).alias("m"), zero.alias("q"), zero.alias("r"), F.col("qty").alias("q0"),
+                 F.col("price_subtotal_incl").alias("r0"))))
+    both = (sold.select("product_id", sides).where(F.col("m").between(F.lit(first), F.lit(last)))
+            .groupBy("product_id", F.col("m").alias("month")).agg(*[F.sum(c).alias(c) for c in ("q", "r", "q0", "r0")]))
+    placed = both.join(catalog.select(F.col("id").alias("product_id"), F.col("categ_id.id").alias("category_id")),
+                       "product_id", "left")
+    now, before = F.col("q") > 0, F.col("q0") > 0
+    price, price0 = F.try_divide("r", "q"), F.try_divide("r0", "q0")
+
+    def total(amount, when=None):
+        return F.round(F.sum(amount if when is None else F.when(when, amount).otherwise(zero)), 4)
+
+    return placed.groupBy("month", "category_id").agg(
+        total(F.col("r0")).alias("prev_revenue"), total(F.col("r")).alias("revenue"),
+        total((price - price0) * F.col("q"), now & before).alias("price_effect"),
+        total((F.col("q") - F.col("q0")) * price0, now & before).alias("quantity_effect"),
+        total(F.col("r"), now & ~before).alias("new_revenue"), total(-F.col("r0"), before & ~now).alias("lost_revenue"))
+
+
+def run_revenue_change_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    t = RawTables(spark, root)
+    return revenue_change_breakdown(t.raw("till_orders"), t.raw("till_lines"), t.raw("product_catalog"), "2025-01", "2025-12")
+
+
+REVENUE_CHANGE_BREAKDOWN_SQL = """
+WITH o AS (SELECT DISTINCT id, date_order, unnest(lines) AS line_id
+  FROM (SELECT DISTINCT ON (id) * FROM till_orders WHERE state IN ('done', 'paid', 'invoiced'))),
+s AS (SELECT l.product_id.id AS p, CAST(date_trunc('month', o.date_order AT TIME ZONE 'Europe/Paris') AS DATE) AS m,
+    sum(l.qty) AS q, sum(l.price_subtotal_incl) AS r
+  FROM o JOIN (SELECT DISTINCT ON (id) * FROM till_lines) l ON l.id = o.line_id WHERE l.qty > 0 GROUP BY 1, 2),
+y AS (SELECT coalesce(a.p, b.p) AS p, coalesce(a.m, CAST(b.m + INTERVAL 1 YEAR AS DATE)) AS month, a.q, a.r, b.q AS q0, b.r AS r0
+  FROM s a FULL JOIN s b ON a.p = b.p AND a.m = CAST(b.m + INTERVAL 1 YEAR AS DATE))
+SELECT month, c.categ_id.id AS category_id, round(coalesce(sum(r0), 0), 4) AS prev_revenue, round(coalesce(sum(r), 0), 4) AS revenue,
+  round(coalesce(sum((r / q - r0 / q0) * q), 0), 4) AS price_effect, round(coalesce(sum((q - q0) * (r0 / q0)), 0), 4) AS quantity_effect,
+  round(coalesce(sum(CASE WHEN r0 IS NULL THEN r END), 0), 4) AS new_revenue,
+  round(-coalesce(sum(CASE WHEN r IS NULL THEN r0 END), 0), 4) AS lost_revenue
+FROM y LEFT JOIN product_catalog c ON c.id = y.p WHERE month BETWEEN DATE '2025-01-01' AND DATE '2025-12-01' GROUP BY 1, 2
+"""
+
+
 def basket_size_distribution(orders: DataFrame, lines: DataFrame, tz: str = SHOP_TZ) -> DataFrame:
     """Counted orders by number of distinct products in the basket, per month."""
     sel = counted_orders(orders, columns=("id", "date_order", "amount_total", "lines"))

@@ -87,6 +87,62 @@ def margin_at_sale_cost(orders: DataFrame, lines: DataFrame, costs: DataFrame, c
                           (F.col("revenue_ht") - F.col("cost")).alias("margin"), "uncosted_lines")
 
 
+def stock_age_layers(catalog: DataFrame, moves: DataFrame) -> DataFrame:
+    """The receipts that each product's stock on hand still comes from, when the oldest goods leave first.
+
+    Receipts are taken from the newest back until they cover the stock; what
+    exceeds them all is one more row without a receipt, at the standard price.
+    Totals per product and day first tell on which days the
+    receipts lie that still count, and only those days' receipts are put in order, so no
+    task holds all receipts of a product.
+    """
+    when = F.coalesce("date", "create_date")
+    receipts = moves.where((F.col("state") == "done") & (F.col("qty_done") > 0) & _in_stock("location_dest_id")
+                           & ~_in_stock("location_id")).select(
+        ref_id("product_id").alias("product_id"), F.to_date(when).alias("day"), F.col("id").alias("move_line_id"),
+        when.alias("received"), F.col("qty_done").alias("qty"), F.abs("price_unit").alias("price"))
+    held = catalog.where(F.col("qty_available") > 0).select(
+        F.col("id").alias("product_id"), F.col("qty_available").alias("on_hand"), "standard_price")
+
+    later = Window.partitionBy("product_id").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    days = receipts.groupBy("product_id", "day").agg(F.sum("qty").alias("_of_day")).join(held, "product_id").select(
+        "*", F.coalesce(F.sum("_of_day").over(later), F.lit(0.0)).alias("_later"))
+    newer = Window.partitionBy("product_id", "day").orderBy(F.desc("received"), F.desc("move_line_id")).rowsBetween(
+        Window.unboundedPreceding, -1)
+    left = F.col("on_hand") - F.col("_later") - F.coalesce(F.sum("qty").over(newer), F.lit(0.0))
+    layers = receipts.join(days.where(F.col("_later") < F.col("on_hand")), ["product_id", "day"]).select(
+        "product_id", "move_line_id", "received", F.least("qty", left).alias("rest"),
+        F.coalesce("price", "standard_price").alias("unit_cost"))
+
+    received = days.groupBy("product_id").agg(F.sum("_of_day").alias("_all"))
+    beyond = held.join(received, "product_id", "left").select(
+        "product_id", F.lit(None).cast("long").alias("move_line_id"), F.lit(None).cast("timestamp").alias("received"),
+        (F.col("on_hand") - F.coalesce("_all", F.lit(0.0))).alias("rest"), F.col("standard_price").alias("unit_cost"))
+    rounded = layers.unionByName(beyond).withColumn("remaining_qty", F.round("rest", 3)).where("remaining_qty > 0")
+    return rounded.select("product_id", "move_line_id", "received", "remaining_qty", "unit_cost",
+                          (F.col("remaining_qty") * F.col("unit_cost")).alias("value"))
+
+
+def run_stock_age_layers(spark: SparkSession, root: str) -> DataFrame:
+    t = RawTables(spark, root)
+    return stock_age_layers(t.raw("product_catalog"), t.raw("stock_move_lines"))
+
+
+STOCK_AGE_LAYERS_SQL = """
+WITH r AS (SELECT product_id.id AS product_id, id, coalesce(date, create_date) AS received, qty_done AS qty, abs(price_unit) AS price
+  FROM stock_move_lines WHERE state = 'done' AND qty_done > 0
+    AND (location_dest_id.name = 'WH/Stock' OR starts_with(location_dest_id.name, 'WH/Stock/'))
+    AND NOT (location_id.name = 'WH/Stock' OR starts_with(location_id.name, 'WH/Stock/'))),
+c AS (SELECT *, sum(qty) OVER (PARTITION BY product_id ORDER BY received DESC, id DESC ROWS UNBOUNDED PRECEDING) AS upto FROM r),
+p AS (SELECT id AS product_id, qty_available AS q, standard_price AS s FROM product_catalog WHERE qty_available > 0),
+l AS (SELECT p.product_id, c.id AS move_line_id, c.received, round(least(c.qty, p.q - (c.upto - c.qty)), 3) AS remaining_qty,
+    coalesce(c.price, p.s) AS unit_cost FROM p JOIN c ON c.product_id = p.product_id
+  UNION ALL
+  SELECT p.product_id, NULL, NULL, round(p.q - coalesce((SELECT sum(qty) FROM r WHERE r.product_id = p.product_id), 0), 3), p.s FROM p)
+SELECT *, remaining_qty * unit_cost AS value FROM l WHERE remaining_qty > 0
+"""
+
+
 def run_month_end_stock_value(spark: SparkSession, root: str) -> DataFrame:
     t = RawTables(spark, root)
     return month_end_stock_value(t.raw("stock_move_lines"), t.raw("cost_history"), "2025-12")

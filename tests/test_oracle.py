@@ -11,7 +11,7 @@ from oracle import assert_matches
 
 MODULES = ("sources.files", *(f"plans.{m}" for m in (
     "pareto", "sales", "extracts", "stock", "catalog", "pricing", "members", "feed",
-    "products", "warehouse", "baskets", "trade", "valuation")))
+    "products", "warehouse", "baskets", "trade", "valuation", "ledger")))
 
 
 def _cases():
@@ -25,6 +25,8 @@ def _cases():
 
 
 CASES = _cases()
+# Spark and DuckDB round halves differently in the last decimal of these.
+ROUNDED = {"revenue_change_breakdown": 1.5e-4}
 
 
 def _dirs():
@@ -47,7 +49,7 @@ def test_query_matches_reference_sql(spark, module, query, folder):
         pytest.skip("TEST_DATA_DIR is not set")
     mod = importlib.import_module(f"panier.{module}")
     df = getattr(mod, f"run_{query}")(spark, folder)
-    assert_matches(df, folder, getattr(mod, query.upper() + "_SQL"))
+    assert_matches(df, folder, getattr(mod, query.upper() + "_SQL"), ROUNDED.get(query, 1e-6))
 
 
 def test_many_queries_have_reference_sql():

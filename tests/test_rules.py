@@ -8,7 +8,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from panier.plans import catalog, feed, pricing, products, sales, warehouse
+from panier.plans import catalog, feed, members, pricing, products, sales, warehouse
 from panier.sources.raw import schema_of
 
 UTC = dt.timezone.utc
@@ -185,3 +185,14 @@ def test_equal_sums_are_stable_however_they_were_added_up(spark):
     orders = spark.createDataFrame(rows, "id long, date_order timestamp, create_date timestamp, partner_id struct<id:long,name:string>, state string, amount_total double")
     row = sales.daily_sales_yoy(spark, orders, "2025-03-31", "2025-03-31").first()
     assert row.revenue_trend == "stable" and row.basket_trend == "down"
+
+
+def test_members_are_geocoded_only_where_a_point_and_an_address_are_missing_or_known(spark):
+    rows = [(1, "1 rue A", "64100", "Bayonne", 1.0, 2.0), (2, "1 rue A", "64100", "Bayonne", None, None), (3, "1 rue A", "64100", "Bayonne", 5.0, None),
+            (4, None, "64100", "Bayonne", None, None), (5, "2 rue B", None, "Anglet", None, None), (6, None, None, None, None, None)]
+    members_ = spark.createDataFrame(rows, "id long, street string, zip string, city string, latitude double, longitude double")
+    known = spark.createDataFrame([("1 rue A 64100 Bayonne", 43.0, -1.0), ("2 rue B Anglet", 44.0, -2.0), ("64100 Bayonne", 9.0, 9.0), ("", 0.0, 0.0)],
+                                  "address string, latitude double, longitude double")  # made up for the test
+    got = {r.id: (r.latitude, r.longitude, r.geocoded) for r in members.geocode_members(members_, known).collect()}
+    assert got == {1: (1.0, 2.0, False), 2: (43.0, -1.0, True), 3: (43.0, -1.0, True), 4: (None, None, False), 5: (44.0, -2.0, True),
+                   6: (None, None, False)}

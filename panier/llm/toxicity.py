@@ -76,7 +76,7 @@ def word_codes(raw: np.ndarray, ends: np.ndarray) -> WordCodes:
     word = np.zeros(len(at), dtype=np.int64)
     word[begin] = 1
     out[np.arange(len(at)) + np.cumsum(word)] = codes[kept[at]]
-    return WordCodes(out, begin + np.arange(len(begin)), rows[begin])
+    return WordCodes(out, (begin + np.arange(len(begin))).astype(np.int32), rows[begin].astype(np.int32))  # a block is short
 
 
 def _subsequences(words: WordCodes):
@@ -144,22 +144,43 @@ def _project(words: list[bytes], table: np.ndarray) -> np.ndarray:
     return out
 
 
-def _landmark_space(words: list[bytes], block: int = 200) -> np.ndarray:
-    """Nyström coordinates of each subsequence in the space that the landmark words span.
+@dataclass
+class LandmarkSpace:
+    """Nyström space that landmark words span; ``axes`` has a row for each landmark.
 
-    Landmarks are taken in blocks: only the result is ever held as a whole.
+    Landmarks are always taken in blocks, as their vectors over all subsequences are long.
     """
-    blocks = range(0, len(words), block)
-    kernel = np.hstack([_project(words, np.ascontiguousarray(_vectors(words[i:i + block]).T)) for i in blocks])
-    values, axes = np.linalg.eigh(kernel.astype(np.float64))
-    good = values > 1e-3
-    scaled = (axes[:, good] / np.sqrt(values[good])).astype(np.float32)
-    table = np.zeros((_CODES, good.sum()), dtype=np.float32)
-    for i in blocks:
-        vectors = _vectors(words[i:i + block])
-        for c in range(0, _CODES, 4096):
-            table[c:c + 4096] += vectors[:, c:c + 4096].T @ scaled[i:i + block]
-    return table
+
+    words: list[bytes]
+    axes: np.ndarray
+
+    @staticmethod
+    def blocks(words: list[bytes], size: int = 200) -> Iterator[tuple[slice, np.ndarray]]:
+        for i in range(0, len(words), size):
+            yield slice(i, i + size), _vectors(words[i:i + size])
+
+    @classmethod
+    def span(cls, words: list[bytes]) -> LandmarkSpace:
+        kernel = np.empty((len(words), len(words)))
+        for rows, vectors in cls.blocks(words):
+            kernel[:, rows] = _project(words, np.ascontiguousarray(vectors.T))
+        values, axes = np.linalg.eigh(kernel)
+        good = values > 1e-3
+        return cls(words, (axes[:, good] / np.sqrt(values[good])).astype(np.float32))
+
+    def coordinates(self, words: list[bytes]) -> np.ndarray:
+        """Words as points of the space."""
+        out = np.zeros((len(words), self.axes.shape[1]), dtype=np.float32)
+        for rows, vectors in self.blocks(self.words):
+            table = np.ascontiguousarray(vectors.T)
+            for i in range(0, len(words), 2000):
+                out[i:i + 2000] += _project(words[i:i + 2000], table) @ self.axes[rows]
+        return out
+
+    def subsequence_weights(self, w: np.ndarray) -> np.ndarray:
+        """What a linear machine with weights ``w`` on the coordinates gives each subsequence."""
+        of_landmark = self.axes @ w.astype(np.float32)
+        return sum(vectors.T @ of_landmark[rows] for rows, vectors in self.blocks(self.words)).astype(np.float64)
 
 
 def _decisions(x: np.ndarray, w: np.ndarray) -> np.ndarray:
@@ -268,13 +289,13 @@ def fit_toxicity(toxic: list[str | None], clean: list[str | None], share: float,
     in_texts = counts[0]
     del counts, odds, common  # all words of the sample, much more than what follows needs
     for _ in range(rounds):
-        table = x = None  # those of the round before
-        table = _landmark_space(list(marks))
+        x = None  # the one of the round before
+        space = LandmarkSpace.span(list(marks))
         words, y = [*positive, *negative], np.repeat([1.0, -1.0], [len(positive), len(negative)])
-        x = _project(words, table)
+        x = space.coordinates(words)
         held = np.power([max(1, in_texts[w], gapped.get(w, 0) / 4) for w in positive], 0.75)  # a word that many toxic texts hold weighs more
         w = _fit_svm(x, y, cost * np.concatenate([held, np.ones(len(negative))]))
-        model = ToxicityModel((table @ w[:-1].astype(np.float32)).astype(np.float64), float(w[-1]), 1.0, 0.0)
+        model = ToxicityModel(space.subsequence_weights(w[:-1]), float(w[-1]), 1.0, 0.0)
         (in_toxic, toxic_words), (in_clean, clean_words) = (model.highest(b, len(t)) for b, t in zip(blocks, (toxic, clean)))
         positive |= dict.fromkeys(w for w, v in zip(toxic_words, in_toxic[in_toxic > -2]) if v > 0)
         negative |= dict.fromkeys(w for w, v in zip(clean_words, in_clean[in_clean > -2]) if v > -0.7 and w not in insults)

@@ -9,14 +9,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panier.functions.periods import SHOP_TZ, local_day_bounds, local_date
 from panier.functions.text import bulk_goods_name, is_bulk_category, normalize_name, strip_accents
 from panier.operators.graph import walk_up
+from panier.operators.similarity import similar_sets
 from panier.plans.sales import HISTORY_FIRST_DAY, HISTORY_LAST_DAY
-from panier.session import scratch_dir
+from panier.session import materialize, scratch_dir
 from panier.sources.extracts import counted_orders, listed_lines
 from panier.sources.raw import RawTables
 
@@ -90,6 +91,33 @@ def accent_free_names(catalog: DataFrame) -> DataFrame:
     return catalog.select("id", "name", strip_accents(F.col("name")).alias("plain_name"))
 
 
+def name_parts(name: Column, length: int = 3) -> Column:
+    """Distinct runs of ``length`` characters of a text; a shorter text is one run."""
+    starts = F.sequence(F.lit(1), F.greatest(F.char_length(name) - (length - 1), F.lit(1)))
+    return F.array_distinct(F.transform(starts, lambda at: F.substring(name, at, F.lit(length))))
+
+
+def near_duplicate_products(catalog: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """Pairs of active products with much the same name, as candidates for merging.
+
+    Names are normalised and compared by their runs of three characters (Jaccard
+    similarity). Each distinct name is compared once, for all products that have it.
+    """
+    products = materialize(catalog.where("active").select("id", "name", normalize_name(F.col("name")).alias("plain"))
+                           .where("plain != ''").distinct())
+    names = products.groupBy("plain").agg(F.min("id").alias("id"))
+    pairs = similar_sets(materialize(names.select("id", name_parts(F.col("plain")).alias("items"))), threshold)
+    own = names.select(F.col("id").alias("id_a"), F.col("id").alias("id_b"), F.lit(1.0).alias("similarity"))
+
+    members = products.join(names.withColumnRenamed("id", "of"), "plain").select("of", F.struct("id", "name").alias("product"))
+    side = lambda s: members.select(F.col("of").alias(f"id_{s}"), F.col("product").alias(s))
+    both = pairs.unionByName(own).join(side("a"), "id_a").join(side("b"), "id_b")
+    one, other = F.least("a", "b"), F.greatest("a", "b")
+    return both.where((F.col("id_a") != F.col("id_b")) | (F.col("a.id") < F.col("b.id"))).select(
+        one["id"].alias("id_a"), other["id"].alias("id_b"), one["name"].alias("name_a"), other["name"].alias("name_b"),
+        "similarity")
+
+
 def bulk_goods_names(catalog: DataFrame) -> DataFrame:
     """Products of bulk categories with the bulk marker removed and a single ``V - `` prefix."""
     bulk = catalog.where(is_bulk_category(F.col("categ_id.name")))
@@ -181,6 +209,10 @@ def run_name_changes(spark: SparkSession, root: str) -> DataFrame:
     return name_changes(RawTables(spark, root).raw("product_catalog"), scratch_dir(spark, "renamed_catalog"))
 
 
+def run_near_duplicate_products(spark: SparkSession, root: str) -> DataFrame:
+    return near_duplicate_products(RawTables(spark, root).raw("product_catalog"))
+
+
 def run_accent_free_names(spark: SparkSession, root: str) -> DataFrame:
     return accent_free_names(RawTables(spark, root).raw("product_catalog"))
 

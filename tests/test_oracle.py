@@ -11,7 +11,7 @@ from oracle import assert_matches
 
 MODULES = ("sources.files", *(f"plans.{m}" for m in (
     "pareto", "sales", "extracts", "stock", "catalog", "pricing", "members", "feed",
-    "products", "warehouse", "baskets", "trade", "valuation", "ledger")))
+    "products", "warehouse", "baskets", "trade", "valuation", "ledger", "replenishment")))
 
 
 def _cases():

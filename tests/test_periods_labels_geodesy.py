@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import functions as F
 
+from panier.functions import geodesy
 from panier.functions.geodesy import vincenty_distance
 from panier.functions.periods import local_date, local_day_bounds, local_month
 from panier.plans.sales import french_number, french_report_labels
@@ -54,3 +56,24 @@ def test_vincenty_reference_distances(spark):
     none = spark.createDataFrame([(None, 1.0)], "a double, b double").select(
         vincenty_distance(F.col("a"), F.col("b"), F.lit(0.0), F.lit(0.0)).alias("m")).first().m
     assert none is None
+
+
+def test_distances_of_nearly_antipodal_points(spark):
+    """Published geodesic distances, which a plain Vincenty iteration does not reach."""
+    known = [(0.0, 0.0, 0.5, 179.5, 19936288.579), (0.0, 0.0, 0.5, 179.7, 19944127.421),
+             (-30.0, 0.0, 29.9, 179.8, 19989832.8276), (29.9, -170.0, -30.0, 10.2, 19989832.8276),
+             (0.0, 0.0, 0.0, 180.0, 20003931.4586), (90.0, 0.0, -90.0, 77.0, 20003931.4586),
+             (0.0, 0.0, 0.0, 179.0, math.radians(179) * 6378137), (0.00001, 0.0, 0.0, -179.0, math.radians(179) * 6378137)]
+    df = spark.createDataFrame(known, "lat1 double, lon1 double, lat2 double, lon2 double, metres double")
+    for r in df.select("*", vincenty_distance(F.col("lat1"), F.col("lon1"), F.col("lat2"), F.col("lon2")).alias("got")).collect():
+        assert abs(r.got - r.metres) < 0.01, r
+
+
+def test_both_solvers_agree_where_both_apply(spark, monkeypatch):
+    points = spark.range(40).select(*[(F.rand(seed) * span - span / 2).alias(name) for seed, (name, span) in enumerate(
+        [("lat1", 170), ("lon1", 360), ("lat2", 170), ("lon2", 360)])]).collect()
+    df = spark.createDataFrame(points)
+    distance = lambda: vincenty_distance(F.col("lat1"), F.col("lon1"), F.col("lat2"), F.col("lon2")).alias("d")
+    plain = [r.d for r in df.select(distance()).collect()]
+    monkeypatch.setattr(geodesy, "NEARLY_ANTIPODAL", math.pi)
+    assert all(abs(a - r.d) < 0.01 for a, r in zip(plain, df.select(distance()).collect()))

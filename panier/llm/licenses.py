@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -27,10 +28,15 @@ _SPAN = "struct<label:string,start:long,end:long,coverage:double>"
 SCAN = f"struct<n_words:long,phrases:array<struct<label:string,start:long>>,spans:array<{_SPAN}>>"
 
 
+#: Texts from this many words on are looked for by longer runs, as short ones of theirs are in any document.
+LONG_TEXT, LONG_RUN = 500, 8
+
+
 def read_license_texts(folder: str | Path = Path(__file__).parent / "license_texts") -> list[tuple[str, str]]:
-    """(label, text) of each paragraph of each file; the file's name is the label."""
-    return [(path.stem, text) for path in sorted(Path(folder).glob("*.txt"))
-            for text in path.read_text(encoding="utf-8").split("\n\n") if text.strip()]
+    """(label, text) of each paragraph of each file, and of each file in the folder ``whole``; the file's name is the label."""
+    notices = [(path.stem, text) for path in sorted(Path(folder).glob("*.txt"))
+               for text in path.read_text(encoding="utf-8").split("\n\n") if text.strip()]
+    return notices + [(path.stem, path.read_text(encoding="utf-8")) for path in sorted(Path(folder).glob("whole/*.txt"))]
 
 
 class SuffixAutomaton:
@@ -108,20 +114,20 @@ class LicenseScanner:
         self.sizes = [len(r) for r in rows]
         if min(self.sizes[self.n_texts:], default=2) < 2:
             raise ValueError("a phrase has fewer than two words")
-        self.pairs = HashSet(np.concatenate([shingles(r, 2) for r in rows if len(r) > 1]))
         self.shortest = min([min_run, *self.sizes[self.n_texts:]])
+        self.known = HashSet(np.concatenate([shingles(r, self.shortest) for r in rows if len(r) >= self.shortest]))
         self.automaton = SuffixAutomaton([r.tolist() for r in rows])
 
     def scan(self, words: np.ndarray) -> tuple[list[dict], list[dict]]:
         """Phrases and spans of licence texts in the words of one document."""
         phrases, runs = [], defaultdict(list)
-        if len(words) < 2:
+        if len(words) < self.shortest:
             return phrases, []
-        known, _ = self.pairs.find(shingles(words, 2))
-        # Any known run of words consists of known pairs; the rest of the document needs no look at all.
+        known, _ = self.known.find(shingles(words, self.shortest))
+        # Any run that counts consists of known shingles; the rest of the document needs no look at all.
         for part in np.split(known, np.flatnonzero(np.diff(known) > 1) + 1):
-            if len(part) + 1 >= self.shortest:
-                self._walk(int(part[0]), words[part[0]:part[-1] + 2].tolist(), phrases, runs)
+            if len(part):
+                self._walk(int(part[0]), words[part[0]:part[-1] + self.shortest].tolist(), phrases, runs)
         spans = [span for text in sorted(runs) for span in self._chain(text, runs[text])]
         return phrases, spans
 
@@ -164,7 +170,7 @@ class LicenseScanner:
         return sorted(spans, key=lambda s: s["start"])
 
 
-def scan_licenses(text: Column, scanner: LicenseScanner) -> Column:
+def scan_licenses(text: Column, *scanners: LicenseScanner) -> Column:
     """Struct of ``n_words``, all places of phrases, and licence spans (word positions from 0, ``end`` exclusive)."""
     run = pa.struct([("label", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("coverage", pa.float64())])
     place = pa.struct([("label", pa.string()), ("start", pa.int64())])
@@ -172,7 +178,10 @@ def scan_licenses(text: Column, scanner: LicenseScanner) -> Column:
     @F.arrow_udf(SCAN)
     def scan(texts: pa.Array) -> pa.Array:
         words = column_words(texts, ALPHANUMERIC)
-        found = [scanner.scan(words.hashes[a:b]) for a, b in zip(words.bounds, words.bounds[1:])]
+        found = []
+        for a, b in zip(words.bounds, words.bounds[1:]):
+            phrases, spans = zip(*(scanner.scan(words.hashes[a:b]) for scanner in scanners))
+            found.append((list(chain(*phrases)), list(chain(*spans))))
         return pa.StructArray.from_arrays(
             [pa.array(np.diff(words.bounds)), pa.array([p for p, _ in found], pa.list_(place)),
              pa.array([s for _, s in found], pa.list_(run))], ["n_words", "phrases", "spans"])
@@ -185,8 +194,13 @@ def with_licenses(docs: DataFrame, texts: list[tuple[str, str]] | None = None, p
 
     Words are runs of letters and digits with A-Z in lower case. Null and empty texts have no words and no finds.
     """
-    scanner = LicenseScanner(read_license_texts() if texts is None else texts, DEFAULT_PHRASES if phrases is None else phrases)
-    return docs.withColumn("licenses", scan_licenses(F.col(text_col), scanner))
+    long, short = [], []
+    for label, text in read_license_texts() if texts is None else texts:
+        (long if len(text.split()) >= LONG_TEXT else short).append((label, text))
+    scanners = [LicenseScanner(short, DEFAULT_PHRASES if phrases is None else phrases)]
+    if long:
+        scanners.append(LicenseScanner(long, [], min_run=LONG_RUN))
+    return docs.withColumn("licenses", scan_licenses(F.col(text_col), *scanners))
 
 
 def run_license_scan(spark: SparkSession, folder: str) -> DataFrame:

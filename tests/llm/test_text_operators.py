@@ -220,3 +220,18 @@ def test_block_rules_for_some_paths_say_nothing_about_other_pages(spark):
     labels = spark.createDataFrame([(i, int(i < 80), int(i >= 120)) for i in range(0, 140, 2)], "doc_id long, quality int, toxic int")
     judged = hosts.judge_urls(hosts.labelled_outcomes(pages, labels.unionByName(labels)), bad=F.col("bad")).collect()
     assert len(judged) == 140 and all((r.verdict == "block") == (r.page_id < 40 or r.page_id >= 80) for r in judged)
+
+
+def test_whole_licenses_have_their_label_also_with_changed_words(spark):
+    whole = [(label, text) for label, text in licenses.read_license_texts() if len(text.split()) >= licenses.LONG_TEXT]
+    assert {label for label, _ in whole} == {"apache-2", "gpl-2", "gpl-3", "mpl-2"}
+    rng, rows = random.Random(5), []
+    for _, text in whole:
+        words = text.split()
+        for at in rng.sample(range(len(words)), 30):
+            words[at] = "changed"
+        rows += [text, "some code\n" + " ".join(words) + "\nmore code", " ".join(words[:len(words) // 2])]
+    got = licenses.with_licenses(_docs(spark, rows)).orderBy("doc_id").collect()
+    long_labels = [{s.label for s in r.licenses.spans if s.end - s.start >= 500} for r in got]
+    assert long_labels == [labels for label, _ in whole for labels in ({label}, {label}, set())]
+    assert all(got[n].licenses.spans for n in range(0, len(got), 3))

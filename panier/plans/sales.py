@@ -19,13 +19,15 @@ from pyspark.sql import functions as F
 from panier.functions.periods import (SHOP_TZ, add_months, as_date, as_month, day_spine, in_range, local_date,
                                       local_day_bounds, local_month, local_month_bounds, local_time, month_spine)
 from panier.operators.quantiles import group_medians, mark_median_rows, median_of_marked, uniform_from_id
-from panier.sources.extracts import COUNTED_STATES, counted_orders
+from panier.session import materialize
+from panier.sources.extracts import COUNTED_STATES, counted_orders, listed_lines
 from panier.sources.raw import RawTables, distinct_copies
 
 # Whole period covered by the extracts, used by the registered runs.
 HISTORY_FIRST_DAY = dt.date(2023, 1, 1)
 HISTORY_LAST_DAY = dt.date(2025, 12, 31)
 YEAR_BACK_DAYS = 364  # one year back, moved to the same weekday
+BROADCAST_ORDERS = 100_000  # some 10 MB of line ids
 KPIS = ("revenue", "orders", "buyers", "basket")
 
 
@@ -332,17 +334,21 @@ def months_to_refresh(orders: DataFrame, tz: str = SHOP_TZ) -> DataFrame:
 
 
 def sampled_order_audit(orders: DataFrame, lines: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Reproducible Bernoulli sample of counted orders with the totals of their listed lines."""
-    chosen = distinct_copies(orders.where(F.col("state").isin(*COUNTED_STATES))
-                             .select("id", "date_order", "amount_total", "lines"))
-    chosen = chosen.where(uniform_from_id(F.col("id"), seed) < F.lit(float(fraction)))
-    pairs = chosen.select("id", "date_order", "amount_total",
-                          F.explode_outer(F.array_distinct("lines")).alias("line_id"))
-    found = distinct_copies(lines.select(F.col("id").alias("line_id"), "price_subtotal_incl"), "line_id")
-    return (pairs.join(found, "line_id", "left")
-            .groupBy("id", "date_order", "amount_total")
-            .agg(F.coalesce(F.sum("price_subtotal_incl"), F.lit(0.0)).alias("lines_total"),
-                 F.count("price_subtotal_incl").alias("lines_found")))
+    """Reproducible Bernoulli sample of counted orders with the totals of their listed lines.
+
+    A sample of up to ``BROADCAST_ORDERS`` is sent to the lines, which then need no shuffle.
+    """
+    chosen = materialize(counted_orders(orders.where(uniform_from_id(F.col("id"), seed) < F.lit(float(fraction))),
+                                        columns=("id", "date_order", "amount_total", "lines")))
+    listing = chosen.select("id", "lines")
+    if chosen.count() <= BROADCAST_ORDERS:
+        listing = F.broadcast(listing)
+    totals = (listed_lines(listing, lines.select("id", "price_subtotal_incl"), order_cols=())
+              .groupBy("pos_order_id")
+              .agg(F.sum("price_subtotal_incl").alias("total"), F.count("price_subtotal_incl").alias("found")))
+    return (chosen.join(totals, chosen.id == totals.pos_order_id, "left")
+            .select("id", "date_order", "amount_total", F.coalesce("total", F.lit(0.0)).alias("lines_total"),
+                    F.coalesce("found", F.lit(0)).alias("lines_found")))
 
 
 # --- registered runs over a folder of extracts --------------------------------------------------

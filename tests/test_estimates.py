@@ -7,8 +7,10 @@ import os
 import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
+import pytest
 
 from panier.plans import products, sales
+from panier.sources.raw import RawTables, schema_of
 
 
 def _orders(folder) -> pd.DataFrame:
@@ -39,6 +41,22 @@ def test_sample_is_reproducible_and_sized(spark, mid_dir):
     assert abs(len(a) - 0.01 * n) <= 4 * (n * 0.01 * 0.99) ** 0.5
 
 
+@pytest.mark.parametrize("broadcast_orders", [0, 100_000])
+def test_sampled_orders_have_their_lines_totals(spark, small_dir, monkeypatch, broadcast_orders):
+    monkeypatch.setattr(sales, "BROADCAST_ORDERS", broadcast_orders)
+    t = RawTables(spark, small_dir)
+    extra = spark.createDataFrame([{"id": -n, "state": "done", "amount_total": 1.0, "lines": listed}
+                                   for n, listed in enumerate(([], [-5, -5], [-6]), 1)], schema_of("till_orders"))
+    orders = t.raw("till_orders").unionByName(extra)
+    lines = t.raw("till_lines")
+    price = {r.id: r.price_subtotal_incl for r in lines.select("id", "price_subtotal_incl").collect()}
+    want = {r.id: [price[i] for i in set(r.lines) if i in price] for r in orders.collect() if r.state in sales.COUNTED_STATES}
+    got = sales.sampled_order_audit(orders, lines, fraction=1.0).collect()
+    assert len(got) == len(want) and {-1, -2, -3} <= set(want)
+    for r in got:
+        assert r.lines_found == len(want[r.id]) and r.lines_total == pytest.approx(sum(want[r.id]))
+
+
 def test_daily_buyer_estimates(spark, mid_dir):
     orders = _orders(mid_dir)
     orders = orders[orders.partner_id.notna()]

@@ -4,7 +4,9 @@ Both run as a short driver loop of DataFrame joins; each iteration's frontier
 is checkpointed to the session's shared checkpoint folder so the lineage
 stays one step long and a lost executor only recomputes that step. The
 number of iterations is the depth of the hierarchy, or the diameter of the
-component graph, not the size of the data.
+component graph, not the size of the data. Labels of components are joined with
+themselves at each round, so they are kept in Parquet files there instead: a
+checkpoint passes on its plan's estimated size, which each such join squares.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panier.session import materialize
+from panier.session import materialize, scratch_dir
 
 
 def walk_up(nodes: DataFrame, id_col: str = "id", parent_col: str = "parent_id") -> tuple[DataFrame, DataFrame]:
@@ -71,17 +73,26 @@ def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """
     und = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     und = materialize(und.where(F.col("src") != F.col("dst")).distinct())
-    labels = materialize(nodes.select("id", F.col("id").alias("label")))
+    spark = und.sparkSession
+    folders = [scratch_dir(spark, "component_labels") for _ in range(2)]
+
+    def keep(df: DataFrame) -> DataFrame:
+        """Write this round's labels over those of the round before the last."""
+        folders.reverse()
+        df.write.mode("overwrite").parquet(folders[0])
+        return spark.read.parquet(folders[0])
+
+    labels = keep(nodes.select("id", F.col("id").alias("label")))
     while True:
         nb = (und.join(labels.withColumnRenamed("id", "dst").withColumnRenamed("label", "nl"), "dst")
               .groupBy(F.col("src").alias("id")).agg(F.min("nl").alias("nl")))
-        prop = labels.join(nb, "id", "left").select("id", F.least("label", F.coalesce("nl", "label")).alias("label"))
+        prop = labels.join(nb, "id", "left").select(
+            "id", F.col("label").alias("old"), F.least("label", F.coalesce("nl", "label")).alias("label"))
         jump = (prop.alias("a").join(prop.alias("b"), F.col("a.label") == F.col("b.id"), "left")
-                .select(F.col("a.id").alias("id"),
+                .select(F.col("a.id").alias("id"), F.col("a.old").alias("old"),
                         F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label")))
-        new = materialize(jump)
-        changed = new.join(labels.withColumnRenamed("label", "old"), "id").where(F.col("label") != F.col("old"))
-        labels = new
-        if changed.isEmpty():
+        new = keep(jump.select("id", "label", (F.col("label") != F.col("old")).alias("changed")))
+        labels = new.select("id", "label")
+        if new.where("changed").isEmpty():
             break
     return labels

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 import statistics
 
 import numpy as np
@@ -164,3 +165,15 @@ def test_orders_in_very_many_windows(spark):
     assert {r.id for r in found.collect()} == inside and found.count() == len(inside)
     assert "NestedLoop" not in found._jdf.queryExecution().executedPlan().toString()
     assert sales.orders_in_windows(spark, orders, []).count() == 0
+
+
+def test_component_labels_keep_a_true_size_over_many_rounds(spark, capsys):
+    ids = list(range(1, 301))
+    random.Random(1).shuffle(ids)
+    path = spark.createDataFrame(list(zip(ids, ids[1:])), "src long, dst long")
+    labels = connected_components(path, spark.range(1, 301))
+    assert {tuple(r) for r in labels.collect()} == {(i, 1) for i in ids}
+    capsys.readouterr()
+    labels.explain(mode="cost")
+    sizes = re.findall(r"sizeInBytes=([^,)]*)", capsys.readouterr().out)
+    assert sizes and all(s.endswith((" B", " KiB")) and "E" not in s for s in sizes)

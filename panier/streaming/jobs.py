@@ -177,6 +177,16 @@ def read_exported(spark: SparkSession, state_dir: str) -> DataFrame:
 
 # --- warehouse ingest ----------------------------------------------------------------------------
 
+def months_of_lines(lines: DataFrame, orders: DataFrame, tz: str = SHOP_TZ) -> DataFrame:
+    """Distinct local months (column ``month``) of the orders that list any of ``lines``.
+
+    Spark takes the exploded id lists for as small as the orders themselves and
+    would broadcast them through its driver, so the join is asked to shuffle.
+    """
+    owners = orders.select(F.explode("lines").alias("id"), local_month(F.col("date_order"), tz).alias("month"))
+    return owners.hint("merge").join(lines.select("id"), "id", "left_semi").select("month").distinct()
+
+
 def warehouse_ingest_streams(spark: SparkSession, orders_dir: str, lines_dir: str, state_dir: str,
                              tz: str = SHOP_TZ, max_files: int | None = None) -> None:
     """Keep ``pos_order`` and ``pos_order_detail`` current as order and line files arrive.
@@ -238,10 +248,7 @@ def warehouse_ingest_streams(spark: SparkSession, orders_dir: str, lines_dir: st
             if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
                 return
             raise
-        owners = orders.select(F.col("id").alias("oid"), F.explode(F.array_distinct("lines")).alias("line_id"),
-                               local_month(F.col("date_order"), tz).alias("month"))
-        months = (batch.select(F.col("id").alias("line_id")).join(owners, "line_id").select("month").distinct())
-        refresh(spark_, sorted(r[0] for r in months.collect()))
+        refresh(spark_, sorted(r[0] for r in months_of_lines(batch, orders, tz).collect()))
 
     for source, table, handle, name in ((orders_dir, "till_orders", handle_orders, "orders"),
                                         (lines_dir, "till_lines", handle_lines, "lines")):

@@ -50,3 +50,18 @@ def test_stock_stream_resumes_state_after_restart(spark):
     got = {(r.location_id, r.lot_id): (r.quantity, r.moves) for r in jobs.read_latest_balances(spark, state).collect()}
     assert got == {(10, None): (-3.0, 2), (20, None): (3.0, 2), (10, 5): (-3.0, 1), (20, 5): (3.0, 1),
                    (10, 6): (-9.0, 1), (20, 6): (9.0, 1)}
+
+
+def test_months_of_arriving_lines_are_found_without_a_broadcast(spark, tmp_path, capsys):
+    t = dt.datetime(2025, 3, 31, 23, tzinfo=UTC)  # already April in Paris
+    orders = [_order(i, 3, 9, None, 1.0)[:-1] + ([10 * i, 10 * i, 10 * i + 1],) for i in (1, 2)]
+    orders.append((3, "Caisse/3", t, t, None, "done", 1.0, 0.0, 1.0, 0.0, [30]))
+    spark.createDataFrame(orders, schema_of("till_orders")).write.parquet(str(tmp_path / "orders"))
+    landed = spark.read.parquet(str(tmp_path / "orders"))
+    months = lambda *ids: jobs.months_of_lines(spark.createDataFrame([(i,) for i in ids], "id long"), landed)
+    assert [r.month for r in months(10, 21, 99).collect()] == [dt.date(2025, 3, 1)]
+    assert [r.month for r in months(30).collect()] == [dt.date(2025, 4, 1)]
+    assert months(99).isEmpty()
+    capsys.readouterr()
+    months(10).explain()
+    assert "Broadcast" not in capsys.readouterr().out

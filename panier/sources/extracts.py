@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from panier.functions.periods import SHOP_TZ, in_range, local_day_bounds
 from panier.functions.racks import deref_flag, rack_code
 from panier.functions.text import empty_to_null
+from panier.operators.spreading import spread
 from panier.sources.raw import distinct_copies
 
 # Till order states that count as a sale in the sales reports.
@@ -39,7 +40,7 @@ def counted_orders(orders: DataFrame, bounds=None, time_col: str = "date_order",
     cond = F.col("state").isin(*COUNTED_STATES)
     if bounds is not None:
         cond = cond & in_range(F.col(time_col), bounds)
-    return distinct_copies(orders.where(cond).select(*(columns or orders.columns)))
+    return distinct_copies(spread(orders.where(cond).select(*(columns or orders.columns)), "id"))
 
 
 def listed_lines(orders: DataFrame, lines: DataFrame, order_cols=("date_order",)) -> DataFrame:
@@ -49,12 +50,14 @@ def listed_lines(orders: DataFrame, lines: DataFrame, order_cols=("date_order",)
     on the line id, which is the key both sides are shuffled on; a line that no
     order lists is dropped. Copies of a line meet in the join, so only lines of
     the given orders are deduplicated, where they already are. Pass only
-    the line columns that are needed.
+    the line columns that are needed. The number of lines sets the number of tasks.
     """
     pairs = orders.select(
         F.col("id").alias("pos_order_id"), *order_cols,
         F.explode(F.array_distinct("lines")).alias("line_id"))
-    joined = pairs.join(lines, pairs.line_id == F.col("id"), "inner").drop("line_id")
+    rows = lines.count()
+    joined = (spread(pairs, "line_id", rows=rows)
+              .join(spread(lines, "id", rows=rows), F.col("line_id") == F.col("id"), "inner").drop("line_id"))
     return distinct_copies(joined, "pos_order_id", "id")
 
 

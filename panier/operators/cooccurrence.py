@@ -25,7 +25,9 @@ Items held by fewer than ``min_count`` groups cannot be part of a pair held by
 ``min_count`` groups, so they are dropped first. The partial counts of both
 parts are added per pair in one partially aggregated group-by, and pairs below
 the minimum are dropped after the sum. Nothing is sampled or capped: every
-group and every item takes part in the count.
+group and every item takes part in the count. The number of tasks follows the
+number of pairs, and the pairs of small groups are first added up within parts
+of the groups, so a pair held by most groups is spread over several tasks.
 """
 
 from __future__ import annotations
@@ -37,6 +39,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panier.operators.spreading import part_of, spread
 from panier.session import materialize
 
 
@@ -46,12 +49,15 @@ _BATCH_PAIRS = 4_000_000
 _PAIR_SCHEMA = "item_a long, item_b long, n long"
 
 
-def _small_group_pairs(rows: DataFrame) -> DataFrame:
-    """All pairs a < b of each small group (an equi-join on the group), with n = 1."""
-    a = rows.select("_g", F.col("_i").alias("item_a"))
-    b = rows.select("_g", F.col("_i").alias("item_b"))
-    return (a.join(b, "_g").where(F.col("item_a") < F.col("item_b"))
-            .select("item_a", "item_b", F.lit(1).cast("long").alias("n")))
+def _small_group_pairs(rows: DataFrame, n_groups: int, n_pairs: int) -> DataFrame:
+    """Partial counts of the ``n_pairs`` pairs a < b of small groups (an equi-join on the group)."""
+    dealt = spread(rows, "_g", rows=n_pairs)
+    a = dealt.select("_g", F.col("_i").alias("item_a"))
+    b = dealt.select("_g", F.col("_i").alias("item_b"))
+    pairs = (a.join(b, "_g").where(F.col("item_a") < F.col("item_b"))
+             .select(part_of("_g", n_groups).alias("_p"), "item_a", "item_b"))
+    keys = ("_p", "item_a", "item_b")
+    return spread(pairs, *keys, rows=n_pairs).groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).drop("_p")
 
 
 def _tile_counter(batch_pairs: int):
@@ -112,11 +118,12 @@ def _large_group_pairs(rows: DataFrame, n_rows: int, blocks: int, rows_per_task:
     chunks = max(1, math.ceil(per_tile / rows_per_task))
     blk = F.pmod(F.xxhash64(F.col("_i")), F.lit(blocks))
     other = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    spread = (rows.select("_g", "_i", blk.alias("_b"))
+    copies = (rows.select("_g", "_i", blk.alias("_b"))
               .select("_g", "_i", "_b", other.alias("_o"))
               .select("_g", "_i", "_b", F.least("_b", "_o").alias("_ti"), F.greatest("_b", "_o").alias("_tj"),
                       F.pmod(F.xxhash64(F.col("_g"), F.lit(7)), F.lit(chunks)).alias("_c")))
-    return spread.groupBy("_ti", "_tj", "_c").applyInPandas(_tile_counter(_BATCH_PAIRS), _PAIR_SCHEMA)
+    copies = spread(copies, "_ti", "_tj", "_c", rows=n_rows * blocks)
+    return copies.groupBy("_ti", "_tj", "_c").applyInPandas(_tile_counter(_BATCH_PAIRS), _PAIR_SCHEMA)
 
 
 def pair_counts(members: DataFrame, group_col: str, item_col: str, min_count: int = 1, small_limit: int = 32,
@@ -133,8 +140,9 @@ def pair_counts(members: DataFrame, group_col: str, item_col: str, min_count: in
     never above ``small_limit`` items; the result is the same either way.
     """
     m = max(int(min_count), 1)
-    rows = (members.select(F.col(group_col).alias("_g"), F.col(item_col).cast("long").alias("_i"))
-            .where(F.col("_g").isNotNull() & F.col("_i").isNotNull()).distinct())
+    rows = members.select(F.col(group_col).alias("_g"), F.col(item_col).cast("long").alias("_i")).where(
+        F.col("_g").isNotNull() & F.col("_i").isNotNull())
+    rows = spread(rows, "_g", "_i").distinct()
     if m > 1:
         held = rows.groupBy("_i").agg(F.count(F.lit(1)).alias("_h")).where(F.col("_h") >= m).select("_i")
         rows = rows.join(held, "_i", "left_semi")
@@ -144,11 +152,13 @@ def pair_counts(members: DataFrame, group_col: str, item_col: str, min_count: in
     items = tagged.agg(F.approx_count_distinct("_i")).first()[0] or 0
     blocks = max(1, math.ceil(items / block_width))
     listed = min(limit, 2 * blocks + 1)
-    parts = [_small_group_pairs(tagged.where(F.col("_s") <= listed))]
-    large = tagged.where(F.col("_s") > listed).select("_g", "_i")
-    large_rows = large.count()
+    small, pairs = F.col("_s") <= listed, (F.col("_s") - 1) / 2
+    listed_groups, listed_pairs, large_rows, large_pairs = (math.ceil(n or 0) for n in tagged.agg(
+        F.sum(F.when(small, 1 / F.col("_s"))), F.sum(F.when(small, pairs)), F.count(F.when(~small, 1)), F.sum(F.when(~small, pairs))).first())
+    counts = _small_group_pairs(tagged.where(small), listed_groups, listed_pairs)
     if large_rows:
-        parts.append(_large_group_pairs(large, large_rows, blocks, rows_per_task))
-    counts = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    return (counts.groupBy("item_a", "item_b").agg(F.sum("n").alias("groups"))
+        counts = counts.unionByName(_large_group_pairs(tagged.where(~small).select("_g", "_i"), large_rows, blocks,
+                                                       rows_per_task))
+    return (spread(counts, "item_a", "item_b", rows=listed_pairs + min(large_pairs, items * items))
+            .groupBy("item_a", "item_b").agg(F.sum("n").alias("groups"))
             .where(F.col("groups") >= m))

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from panier.functions.periods import SHOP_TZ, local_day_bounds
 from panier.operators.cooccurrence import pair_counts
+from panier.operators.spreading import spread
 from panier.plans.sales import HISTORY_FIRST_DAY, HISTORY_LAST_DAY
 from panier.session import materialize
 from panier.sources.extracts import counted_orders, listed_lines
@@ -35,8 +36,9 @@ def basket_products(orders: DataFrame, lines: DataFrame, first_day, last_day=Non
     sel = counted_orders(orders.select("id", "state", "date_order", "lines"),
                          local_day_bounds(first_day, last_day, tz)).select("id", "lines")
     bought = lines.where(F.col("qty") > 0).select("id", F.col("product_id.id").alias("product_id"))
-    return (listed_lines(sel, bought, order_cols=()).where(F.col("product_id").isNotNull())
-            .select(F.col("pos_order_id").alias("basket"), "product_id").distinct())
+    held = (listed_lines(sel, bought, order_cols=()).where(F.col("product_id").isNotNull())
+            .select(F.col("pos_order_id").alias("basket"), "product_id"))
+    return spread(held, "basket", "product_id", rows=bought.count()).distinct()
 
 
 def frequent_product_pairs(orders: DataFrame, lines: DataFrame, first_day, last_day=None,

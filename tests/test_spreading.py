@@ -7,6 +7,8 @@ import datetime as dt
 import pytest
 
 from panier.operators import spreading
+from panier.operators.cooccurrence import pair_counts
+from panier.plans.baskets import frequent_product_pairs
 from panier.plans.products import sales_lines
 from panier.sources.raw import schema_of
 
@@ -43,3 +45,14 @@ def test_sales_lines_are_joined_in_tasks_of_bounded_size(spark, few_rows_per_tas
     sold = sales_lines(*_till(spark))
     assert sold.rdd.getNumPartitions() == 24  # 240 lines with copies
     assert sold.count() == 120
+
+
+def test_pairs_are_the_same_in_many_tasks(spark, few_rows_per_task):
+    pairs = frequent_product_pairs(*_till(spark), "2025-03-01", "2025-03-31", min_baskets=1).collect()
+    assert {(r.product_a, r.product_b): r.baskets for r in pairs} == {(1, 2): 20, (1, 3): 20, (1, 4): 40, (2, 4): 20, (3, 4): 20}
+
+
+def test_pairs_of_large_groups_are_the_same_in_many_tasks(spark, few_rows_per_task):
+    members = spark.createDataFrame([(g, i) for g in range(12) for i in range(6)], "g long, i long")
+    found = pair_counts(members, "g", "i", small_limit=2, block_width=2, rows_per_task=20).collect()
+    assert {(r.item_a, r.item_b): r.groups for r in found} == {(a, b): 12 for a in range(6) for b in range(a + 1, 6)}

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from panier.functions.periods import SHOP_TZ, add_months, as_date, as_month, local_month
+from panier.operators.spreading import part_of, spread
 from panier.plans.sales import HISTORY_FIRST_DAY, HISTORY_LAST_DAY
 from panier.session import materialize, scratch_dir
 from panier.sources import extracts as ex
@@ -172,25 +173,28 @@ RELATIONS = (
 def foreign_key_audit(t: RawTables, relations=RELATIONS) -> DataFrame:
     """Child reference ids without a parent row: relation, missing id and rows holding it.
 
-    References of every relation are stacked and first reduced to one row per
-    (relation, referenced id) with the number of child rows, which partial
-    aggregation does before the shuffle (a product referenced by a third of
-    all lines adds one row per task). Only these distinct ids meet the stacked
-    parent keys, in one anti-join.
+    References of every relation are first counted within parts of the child
+    rows (a product referenced by a third of all lines adds one row per part),
+    then stacked and added up to one row per (relation, referenced id). Only
+    these distinct ids meet the stacked parent keys, in one anti-join. The
+    number of tasks follows the number of references.
     """
-    refs = None
+    refs, rows = None, 0
     for child, column, parent, is_list in relations:
         if is_list:
             ref = F.explode(F.array_distinct(F.col(column).cast("array<long>")))
         else:
             ref = F.col(f"{column}.id").cast("long")
-        found = t.raw(child).select("id", ref.alias("ref"))
+        found = t.raw(child).select("id", ref.alias("ref")).where(F.col("ref").isNotNull())
+        n = found.count()
+        found = spread(found.withColumn("part", part_of("id", n, per_task=8)), "part", rows=n)
         if child in REPEATED_EXTRACTS:
             found = found.distinct()
-        r = found.select(F.lit(f"{child}.{column}").alias("relation"), F.lit(parent).alias("parent"), "ref")
-        refs = r if refs is None else refs.unionByName(r)
-    per_ref = (refs.where(F.col("ref").isNotNull()).groupBy("relation", "parent", "ref")
-               .agg(F.count(F.lit(1)).alias("child_rows")))
+        r = (found.groupBy("part", "ref").agg(F.count(F.lit(1)).alias("n"))
+             .select(F.lit(f"{child}.{column}").alias("relation"), F.lit(parent).alias("parent"), "ref", "n"))
+        refs, rows = r if refs is None else refs.unionByName(r), rows + n
+    per_ref = (spread(refs, "parent", "ref", rows=rows).groupBy("relation", "parent", "ref")
+               .agg(F.sum("n").alias("child_rows")))
     parents = None
     for parent in sorted({r[2] for r in relations}):
         p = t.raw(parent).select(F.lit(parent).alias("parent"), F.col("id").cast("long").alias("ref"))

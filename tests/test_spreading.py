@@ -10,7 +10,8 @@ from panier.operators import spreading
 from panier.operators.cooccurrence import pair_counts
 from panier.plans.baskets import frequent_product_pairs
 from panier.plans.products import sales_lines
-from panier.sources.raw import schema_of
+from panier.plans.warehouse import foreign_key_audit
+from panier.sources.raw import RawTables, schema_of
 
 USUAL = 3
 
@@ -56,3 +57,17 @@ def test_pairs_of_large_groups_are_the_same_in_many_tasks(spark, few_rows_per_ta
     members = spark.createDataFrame([(g, i) for g in range(12) for i in range(6)], "g long, i long")
     found = pair_counts(members, "g", "i", small_limit=2, block_width=2, rows_per_task=20).collect()
     assert {(r.item_a, r.item_b): r.groups for r in found} == {(a, b): 12 for a in range(6) for b in range(a + 1, 6)}
+
+
+def test_key_audit_counts_in_tasks_of_bounded_size(spark, few_rows_per_task, tmp_path):
+    orders, lines = _till(spark)
+    orders.where("id < 30").write.parquet(f"{tmp_path}/till_orders.parquet")
+    lines.write.parquet(f"{tmp_path}/till_lines.parquet")
+    spark.createDataFrame([], schema_of("product_catalog")).write.parquet(f"{tmp_path}/product_catalog.parquet")
+    relations = (("till_lines", "order_id", "till_orders", False), ("till_orders", "lines", "till_lines", True),
+                 ("till_lines", "product_id", "product_catalog", False))
+    missing = foreign_key_audit(RawTables(spark, str(tmp_path)), relations)
+    assert missing.rdd.getNumPartitions() >= 24
+    assert {(r.relation, r.missing_id): r.child_rows for r in missing.collect()} == {
+        **{("till_lines.order_id", o): 3 for o in range(30, 40)},
+        **{("till_lines.product_id", p): n for p, n in ((1, 40), (2, 20), (3, 20), (4, 40))}}

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panier.functions.text import normalize_name
+from panier.operators import similarity
 from panier.operators.similarity import similar_sets
 from panier.plans import catalog, replenishment
 from panier.sources.raw import RawTables, schema_of
@@ -65,6 +66,17 @@ def test_similar_sets_equal_a_comparison_of_all_pairs(spark, threshold):
     assert want and {(r.id_a, r.id_b): r.similarity for r in similar_sets(df, threshold).collect()} == want
 
 
+def test_similar_sets_are_found_within_and_between_blocks(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "SETS_PER_BLOCK", 10)
+    sets = {n: [f"part {k}" for k in range(n % 7, n % 7 + 2 + n % 12)] for n in range(60)}  # most items are common to many sets
+    share = lambda a, b: len(set(a) & set(b)) / len(set(a) | set(b))
+    want = {(a, b): share(sets[a], sets[b]) for a, b in itertools.combinations(sorted(sets), 2)
+            if share(sets[a], sets[b]) >= 0.6}
+    df = spark.createDataFrame(list(sets.items()), "id long, items array<string>")
+    found = similar_sets(df, 0.6).collect()
+    assert len(found) == len(want) and {(r.id_a, r.id_b): r.similarity for r in found} == want
+
+
 def test_near_duplicate_products_equal_a_comparison_of_all_names(spark, small_dir):
     extra = [(900001, "Thé  vert", True), (900002, "THE VERT ", True), (900003, "the vert", False), (900004, "é", True),
              (900005, "E", True), (900006, " ", True), (900007, None, True), (900008, "thé verte", True)]

@@ -142,14 +142,20 @@ PK_TABLES = ("till_orders", "till_lines", "product_catalog", "product_categories
 def primary_key_audit(t: RawTables, tables: Sequence[str] = PK_TABLES) -> DataFrame:
     """Key values that are NULL or held by several rows, per raw table (copies counted separately).
 
-    The keys of all tables are stacked and counted in one partially
-    aggregated group-by, so a key held by many rows costs one row per task.
+    The keys of all tables are stacked and counted within parts of the rows
+    first, so a key held by many rows costs one row per part. The number of
+    tasks follows the number of rows.
     """
     keys = None
     for name in tables:
         k = t.raw(name).select(F.lit(name).alias("table_name"), F.col("id").cast("long").alias("key_value"))
         keys = k if keys is None else keys.unionByName(k)
-    return (keys.groupBy("table_name", "key_value").agg(F.count(F.lit(1)).alias("occurrences"))
+    n = keys.count()
+    dealt = keys.withColumn("row", F.monotonically_increasing_id()).select(
+        "table_name", "key_value", part_of("row", n, per_task=8).alias("part"))
+    held = spread(dealt, "part", rows=n).groupBy("part", "table_name", "key_value").agg(F.count(F.lit(1)).alias("n"))
+    return (spread(held, "table_name", "key_value", rows=n).groupBy("table_name", "key_value")
+            .agg(F.sum("n").alias("occurrences"))
             .where(F.col("key_value").isNull() | (F.col("occurrences") > 1)))
 
 

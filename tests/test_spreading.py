@@ -10,7 +10,7 @@ from panier.operators import spreading
 from panier.operators.cooccurrence import pair_counts
 from panier.plans.baskets import frequent_product_pairs
 from panier.plans.products import sales_lines
-from panier.plans.warehouse import foreign_key_audit
+from panier.plans.warehouse import foreign_key_audit, primary_key_audit
 from panier.sources.raw import RawTables, schema_of
 
 USUAL = 3
@@ -71,3 +71,14 @@ def test_key_audit_counts_in_tasks_of_bounded_size(spark, few_rows_per_task, tmp
     assert {(r.relation, r.missing_id): r.child_rows for r in missing.collect()} == {
         **{("till_lines.order_id", o): 3 for o in range(30, 40)},
         **{("till_lines.product_id", p): n for p, n in ((1, 40), (2, 20), (3, 20), (4, 40))}}
+
+
+def test_repeated_keys_are_counted_in_tasks_of_bounded_size(spark, few_rows_per_task, tmp_path):
+    orders, lines = _till(spark)
+    orders.where("id < 20").write.parquet(f"{tmp_path}/till_orders.parquet")
+    lines.selectExpr("if(id < 60, null, id) id", "* except (id)").write.parquet(f"{tmp_path}/till_lines.parquet")
+    found = primary_key_audit(RawTables(spark, str(tmp_path)), ("till_orders", "till_lines"))
+    assert found.rdd.getNumPartitions() == 28  # 280 rows
+    assert {(r.table_name, r.key_value): r.occurrences for r in found.collect()} == {
+        **{("till_orders", o): 2 for o in range(20)}, **{("till_lines", n): 2 for n in range(60, 120)},
+        ("till_lines", None): 120}

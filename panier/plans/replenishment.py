@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panier.functions.periods import SHOP_TZ, as_date, in_range, local_date, local_day_bounds
+from panier.operators.spreading import spread
 from panier.plans.stock import product_losses
 from panier.plans.trade import CONFIRMED_ORDERS
 from panier.session import materialize
@@ -70,6 +71,7 @@ def stock_flow_check(history: DataFrame, orders: DataFrame, lines: DataFrame, mo
 
     A period's flow is the running total at its last day less that before its first
     one. Running totals need one pass over a product's days, however many periods overlap.
+    The number of tasks follows the number of movements and periods.
     """
     def movement(df: DataFrame, when: str, quantity: str, name: str) -> DataFrame:
         return df.select("product_id", local_date(F.col(when), tz).alias("day"), F.col(quantity).alias(name))
@@ -77,18 +79,20 @@ def stock_flow_check(history: DataFrame, orders: DataFrame, lines: DataFrame, mo
     received = moves.where((F.col("state") == "done") & (ref_label("picking_type_id") == RECEIPTS)).select(
         ref_id("product_id").alias("product_id"), "date", "qty_done")
     flows = ("sold", "lost", "received")
-    daily = (movement(_sold_lines(orders, lines), "date_order", "qty", "sold")
+    moved = (movement(_sold_lines(orders, lines), "date_order", "qty", "sold")
              .unionByName(movement(product_losses(moves), "date", "quantity", "lost"), allowMissingColumns=True)
              .unionByName(movement(received, "date", "qty_done", "received"), allowMissingColumns=True)
-             .where(F.col("product_id").isNotNull() & F.col("day").isNotNull())
-             .groupBy("product_id", "day").agg(*[F.sum(c).alias(c) for c in flows]))
+             .where(F.col("product_id").isNotNull() & F.col("day").isNotNull()))
+    rows = lines.count() + moves.count()
+    daily = spread(moved, "product_id", "day", rows=rows).groupBy("product_id", "day").agg(*[F.sum(c).alias(c) for c in flows])
 
     period = ("id", "from_date", "to_date", "sales_qty", "loss_qty", "purchase_qty")
     periods = history.select(ref_id("product_id").alias("product_id"), *period).distinct()
     edge = lambda day, sign: F.struct(day.alias("day"), F.lit(sign).alias("sign"))
     edges = periods.select("*", F.inline(F.array(edge(F.date_sub("from_date", 1), -1), edge(F.col("to_date"), 1))))
     to_date = Window.partitionBy("product_id").orderBy("day")  # days that are equal count together
-    totals = daily.unionByName(edges, allowMissingColumns=True).select(
+    days = spread(daily.unionByName(edges, allowMissingColumns=True), "product_id", rows=rows + 2 * history.count())
+    totals = days.select(
         "product_id", *period, "sign", *[F.coalesce(F.sum(c).over(to_date), F.lit(0.0)).alias(c) for c in flows])
     own = totals.where(F.col("sign").isNotNull()).groupBy("product_id", *period).agg(
         *[F.when(F.col("from_date") <= F.col("to_date"), F.sum(F.col("sign") * F.col(c))).otherwise(0.0).alias(c)

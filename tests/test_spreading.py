@@ -10,6 +10,7 @@ from panier.operators import spreading
 from panier.operators.cooccurrence import pair_counts
 from panier.plans.baskets import frequent_product_pairs
 from panier.plans.products import sales_lines
+from panier.plans.replenishment import stock_flow_check
 from panier.plans.warehouse import foreign_key_audit, primary_key_audit
 from panier.sources.raw import RawTables, schema_of
 
@@ -82,3 +83,14 @@ def test_repeated_keys_are_counted_in_tasks_of_bounded_size(spark, few_rows_per_
     assert {(r.table_name, r.key_value): r.occurrences for r in found.collect()} == {
         **{("till_orders", o): 2 for o in range(20)}, **{("till_lines", n): 2 for n in range(60, 120)},
         ("till_lines", None): 120}
+
+
+def test_stock_flows_are_added_up_in_tasks_of_bounded_size(spark, few_rows_per_task):
+    day = dt.date(2025, 3, 3)
+    periods = [(n, day, day, (1 + n, None), None, 0.0, -40.0, 0.0) for n in range(4)]
+    history = spark.createDataFrame(periods, "id long, from_date date, to_date date, product_id struct<id: long, name: string>, "
+                                             "location_id long, purchase_qty double, sales_qty double, loss_qty double")
+    flows = stock_flow_check(history, *_till(spark), spark.createDataFrame([], schema_of("stock_move_lines")))
+    assert flows.rdd.getNumPartitions() == 25  # 240 lines with copies, two ends of four periods
+    assert {r.product_id: (r.sold_qty, r.sales_gap) for r in flows.collect()} == {
+        1: (40.0, 0.0), 2: (20.0, -20.0), 3: (20.0, -20.0), 4: (40.0, 0.0)}

@@ -112,9 +112,11 @@ def suspected_stockouts(orders: DataFrame, lines: DataFrame, limit: float = 0.00
     A product that sells on a share p of the open days stays unsold for k of them in
     a row with a chance of (1 - p) ** k; runs with a chance below ``limit`` are listed, with
     the revenue they would have brought. Days without any sale are closed days.
+    The number of tasks follows the number of lines, then of days with sales.
     """
     sold = _sold_lines(orders, lines).where((F.col("qty") > 0) & F.col("date_order").isNotNull())
-    daily = materialize(sold.groupBy("product_id", local_date(F.col("date_order"), tz).alias("day"))
+    dated = sold.select("product_id", local_date(F.col("date_order"), tz).alias("day"), "price_subtotal_incl")
+    daily = materialize(spread(dated, "product_id", "day", rows=lines.count()).groupBy("product_id", "day")
                         .agg(F.sum("price_subtotal_incl").alias("revenue")))
     in_order = Window.partitionBy().orderBy("day")  # over the calendar: one row per open day
     calendar = daily.select("day").distinct().select(
@@ -124,7 +126,8 @@ def suspected_stockouts(orders: DataFrame, lines: DataFrame, limit: float = 0.00
 
     product = Window.partitionBy("product_id")
     next_sale = product.orderBy("at")
-    gaps = daily.where(F.col("product_id").isNotNull()).join(calendar, "day").select(
+    sales = spread(daily.where(F.col("product_id").isNotNull()).join(calendar, "day"), "product_id", rows=daily.count())
+    gaps = sales.select(
         "product_id", F.col("day_after").alias("first_day"),
         F.coalesce(F.lead("day_before").over(next_sale), "last_open").alias("last_day"),
         (F.coalesce(F.lead("at").over(next_sale), F.col("last_at") + 1) - F.col("at") - 1).alias("open_days"),

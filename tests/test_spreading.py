@@ -10,7 +10,7 @@ from panier.operators import spreading
 from panier.operators.cooccurrence import pair_counts
 from panier.plans.baskets import frequent_product_pairs
 from panier.plans.products import sales_lines
-from panier.plans.replenishment import stock_flow_check
+from panier.plans.replenishment import stock_flow_check, suspected_stockouts
 from panier.plans.warehouse import foreign_key_audit, primary_key_audit
 from panier.sources.raw import RawTables, schema_of
 
@@ -94,3 +94,16 @@ def test_stock_flows_are_added_up_in_tasks_of_bounded_size(spark, few_rows_per_t
     assert flows.rdd.getNumPartitions() == 25  # 240 lines with copies, two ends of four periods
     assert {r.product_id: (r.sold_qty, r.sales_gap) for r in flows.collect()} == {
         1: (40.0, 0.0), 2: (20.0, -20.0), 3: (20.0, -20.0), 4: (40.0, 0.0)}
+
+
+def test_stockouts_are_sought_in_tasks_of_bounded_size(spark, few_rows_per_task):
+    days = [dt.datetime(2025, 3, 1, 10) + dt.timedelta(days=n) for n in range(40)]
+    sold = [(p, day) for n, day in enumerate(days) for p in (1, 2) if p == 1 or not 15 <= n < 30]
+    row = lambda name, r: tuple(r.get(f.name) for f in schema_of(name).fields)
+    orders = [row("till_orders", {"id": n, "state": "done", "date_order": day, "lines": [n]}) for n, (_, day) in enumerate(sold)]
+    lines = [row("till_lines", {"id": n, "product_id": (p, None), "qty": 1.0, "price_subtotal_incl": 2.0})
+             for n, (p, _) in enumerate(sold)]
+    found = suspected_stockouts(spark.createDataFrame(orders, schema_of("till_orders")),
+                                spark.createDataFrame(lines, schema_of("till_lines")))
+    assert found.rdd.getNumPartitions() == 7  # 65 days with sales
+    assert [(r.product_id, r.open_days, r.ongoing) for r in found.collect()] == [(2, 15, False)]

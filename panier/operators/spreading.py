@@ -19,15 +19,31 @@ def spread(df: DataFrame, *keys: str, rows: int | None = None) -> DataFrame:
     """``df`` shuffled by ``keys`` so that a task gets about ``ROWS_PER_TASK`` rows; unchanged when it has no more in all.
 
     Joins and groupings on the keys reuse the partitions. ``rows`` saves counting. As
-    equal keys share a task, reduce frequent ones first, within parts (:func:`part_of`).
+    equal keys share a task, reduce frequent ones first, within parts (:func:`deal`).
     """
     rows = df.count() if rows is None else rows
     if rows <= ROWS_PER_TASK:
         return df
-    usual = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(max(usual, math.ceil(rows / ROWS_PER_TASK)), *keys)
+    return df.repartition(_tasks(df, rows), *keys)
 
 
-def part_of(key: str, rows: int, per_task: int = 1) -> Column:
-    """Column dealing the values of ``key`` to ``per_task`` parts for every ``ROWS_PER_TASK`` rows."""
-    return F.pmod(F.xxhash64(key), F.lit(per_task * math.ceil(max(rows, 1) / ROWS_PER_TASK)))
+def deal(df: DataFrame, key: str, rows: int) -> DataFrame:
+    """``df`` with the number of a ``part`` for each value of ``key``; a task gets exactly one part.
+
+    Groupings on ``part`` and more columns reuse the partitions. Hashing the numbers of the parts
+    instead would send several to one task and none to others. With no more than
+    ``ROWS_PER_TASK`` rows in all there is one part, and no shuffle.
+    """
+    if rows <= ROWS_PER_TASK:
+        return df.withColumn("part", F.lit(0))
+    parts = _tasks(df, rows)
+    return df.withColumn("part", F.pmod(F.xxhash64(key), F.lit(parts)).cast("int")).repartitionById(parts, "part")
+
+
+def _tasks(df: DataFrame, rows: int) -> int:
+    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(rows / ROWS_PER_TASK))
+
+
+def part_of(key: str, rows: int) -> Column:
+    """Column dealing the values of ``key`` to one part for every ``ROWS_PER_TASK`` rows."""
+    return F.pmod(F.xxhash64(key), F.lit(math.ceil(max(rows, 1) / ROWS_PER_TASK)))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from panier.functions.periods import SHOP_TZ, add_months, as_date, as_month, local_month
-from panier.operators.spreading import part_of, spread
+from panier.operators.spreading import deal, spread
 from panier.plans.sales import HISTORY_FIRST_DAY, HISTORY_LAST_DAY
 from panier.session import materialize, scratch_dir
 from panier.sources import extracts as ex
@@ -142,19 +142,18 @@ PK_TABLES = ("till_orders", "till_lines", "product_catalog", "product_categories
 def primary_key_audit(t: RawTables, tables: Sequence[str] = PK_TABLES) -> DataFrame:
     """Key values that are NULL or held by several rows, per raw table (copies counted separately).
 
-    The keys of all tables are stacked and counted within parts of the rows
-    first, so a key held by many rows costs one row per part. The number of
-    tasks follows the number of rows.
+    The keys of each table are counted within parts of its rows first, so a key
+    held by many rows costs one row per part; then those of all tables are
+    stacked and added up. The number of tasks follows the number of rows.
     """
-    keys = None
+    held, rows = None, 0
     for name in tables:
-        k = t.raw(name).select(F.lit(name).alias("table_name"), F.col("id").cast("long").alias("key_value"))
-        keys = k if keys is None else keys.unionByName(k)
-    n = keys.count()
-    dealt = keys.withColumn("row", F.monotonically_increasing_id()).select(
-        "table_name", "key_value", part_of("row", n, per_task=8).alias("part"))
-    held = spread(dealt, "part", rows=n).groupBy("part", "table_name", "key_value").agg(F.count(F.lit(1)).alias("n"))
-    return (spread(held, "table_name", "key_value", rows=n).groupBy("table_name", "key_value")
+        keys = t.raw(name).select(F.col("id").cast("long").alias("key_value"))
+        n = keys.count()
+        k = (deal(keys.withColumn("row", F.monotonically_increasing_id()), "row", n).groupBy("part", "key_value")
+             .agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("table_name"), "key_value", "n"))
+        held, rows = k if held is None else held.unionByName(k), rows + n
+    return (spread(held, "table_name", "key_value", rows=rows).groupBy("table_name", "key_value")
             .agg(F.sum("n").alias("occurrences"))
             .where(F.col("key_value").isNull() | (F.col("occurrences") > 1)))
 
@@ -193,7 +192,7 @@ def foreign_key_audit(t: RawTables, relations=RELATIONS) -> DataFrame:
             ref = F.col(f"{column}.id").cast("long")
         found = t.raw(child).select("id", ref.alias("ref")).where(F.col("ref").isNotNull())
         n = found.count()
-        found = spread(found.withColumn("part", part_of("id", n, per_task=8)), "part", rows=n)
+        found = deal(found, "id", n)
         if child in REPEATED_EXTRACTS:
             found = found.distinct()
         r = (found.groupBy("part", "ref").agg(F.count(F.lit(1)).alias("n"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from panier.operators import spreading
 from panier.operators.cooccurrence import pair_counts
@@ -43,6 +44,14 @@ def test_partitions_follow_the_rows(spark, few_rows_per_task):
     assert spreading.spread(spark.range(11), "id").rdd.getNumPartitions() == USUAL
 
 
+def test_every_task_gets_one_part(spark, few_rows_per_task):
+    dealt = spreading.deal(spark.range(200), "id", 200)
+    tasks = dealt.groupBy(F.spark_partition_id().alias("task")).agg(F.count_distinct("part").alias("parts")).collect()
+    assert {r.task: r.parts for r in tasks} == {n: 1 for n in range(20)}
+    counted = dealt.groupBy("part", "id").count()
+    assert counted.rdd.getNumPartitions() == 20 and counted.count() == 200
+
+
 def test_sales_lines_are_joined_in_tasks_of_bounded_size(spark, few_rows_per_task):
     sold = sales_lines(*_till(spark))
     assert sold.rdd.getNumPartitions() == 24  # 240 lines with copies
